@@ -334,3 +334,21 @@ __all__ = [
     "holdout_metrics",
     "mass_outliers",
 ]
+
+
+def csv_regression_script(spark: SparkSession, csv_path: str, show_rows: int = 20) -> DataFrame:
+    """The whole script job on a catalogue CSV file: read with inferred types, clean, fit, report.
+
+    Prints twenty report rows uncut and the training RMSE and R^2 (log scale), and returns the
+    report rows.
+    """
+    from tabfit.sources.files import read_catalogue_csv
+
+    cm = CatalogueModel(read_catalogue_csv(spark, csv_path))
+    report = cm.report()
+    report.show(show_rows, truncate=False)
+    fit = cm.training_fit().first()
+    print(f"RMSE (log scale): {fit['training_rmse']:f}")
+    r2 = fit["training_r2"]
+    print(f"r2  (log scale): {r2:f}" if r2 is not None else "r2  (log scale): undefined")
+    return report
