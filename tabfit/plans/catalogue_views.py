@@ -113,7 +113,13 @@ PAIR_DISTANCE_KM = 0.5
 
 
 def paired_finds(spark: SparkSession, data_dir: str, max_km: float = PAIR_DISTANCE_KM) -> DataFrame:
-    """Pairs of same-class records within ``max_km`` of each other (haversine).
+    """Pairs of same-class catalogue records within ``max_km`` of each other (haversine)."""
+    cat = _catalog(spark, data_dir).where(valid_place() & F.col("rec_class").isNotNull())
+    return pairs_within(cat, max_km)
+
+
+def pairs_within(records: DataFrame, max_km: float = PAIR_DISTANCE_KM) -> DataFrame:
+    """Pairs of same-class records (record_id, rec_class, reclat, reclong) within ``max_km``.
 
     Places become points in 3-D (unit vectors times the radius) on a grid of cubes whose side
     is the chord of ``max_km``; each record is matched only against records of the same class
@@ -121,11 +127,7 @@ def paired_finds(spark: SparkSession, data_dir: str, max_km: float = PAIR_DISTAN
     handles the +-180 longitude seam and the poles without special cases.
     """
     side = chord_for_arc_km(max_km) * 1.000001
-    cat = (
-        _catalog(spark, data_dir)
-        .where(valid_place() & F.col("rec_class").isNotNull())
-        .select("record_id", F.trim("rec_class").alias("rec_class"), "reclat", "reclong", *unit_vector())
-    )
+    cat = records.select("record_id", F.trim("rec_class").alias("rec_class"), "reclat", "reclong", *unit_vector())
     for c in ("x", "y", "z"):
         cat = cat.withColumn(f"c{c}", F.floor(F.col(c) * F.lit(EARTH_RADIUS_KM / side)).cast("bigint"))
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
