@@ -35,8 +35,8 @@ def test_round_trip_lengths_and_rejections(spark):
             assert len(row.token) == token_length(len(p)) and "\n" not in row.token
     wrong = with_fernet_plaintext(tok.where("p is not null"), "token", "k2", out="back").toPandas()
     assert not wrong.valid.any() and wrong.back.isna().all()
-    changed = tok.where("p is not null").withColumn("token", F.overlay("token", F.lit("A"), 20, 1))
-    changed = changed.withColumn("token", F.when(F.substring("token", 20, 1) == "A", F.overlay("token", F.lit("B"), 20, 1)).otherwise(F.col("token")))
+    other = F.when(F.substring("token", 20, 1) == "A", F.lit("B")).otherwise(F.lit("A"))
+    changed = tok.where("p is not null").withColumn("token", F.overlay("token", other, 20, 1))
     assert not with_fernet_plaintext(changed, "token", "k", out="back").toPandas().valid.any()
     ivs = tok.where("p is not null").select(F.substring("token", 13, 22)).distinct().count()
     assert ivs == 4
