@@ -371,6 +371,13 @@ def fetch_encrypted_report(tokens: DataFrame, key: DataFrame) -> DataFrame:
     )
 
 
+def report_rejections(fetched: DataFrame) -> int:
+    """Count and print the tokens that failed verification in a fetched report."""
+    rejected = fetched.where(~F.col("valid")).count()
+    print(f"rejected tokens: {rejected}")
+    return rejected
+
+
 def encrypt_with_submitter_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encrypt each waiting file under the key its submitter had in force when it arrived."""
     files = inbox(spark, data_dir).select("upload_id", "content")

@@ -163,8 +163,8 @@ def coordinate_issues() -> Column:
     )
     checks = [
         (F.coalesce(nan, F.lit(False)), "nan coordinate"),
-        (F.coalesce(F.abs(lat) > 90, F.lit(False)), "latitude out of range"),
-        (F.coalesce(F.abs(lon) > 180, F.lit(False)), "longitude out of range"),
+        (F.coalesce(~F.isnan(lat) & (F.abs(lat) > 90), F.lit(False)), "latitude out of range"),
+        (F.coalesce(~F.isnan(lon) & (F.abs(lon) > 180), F.lit(False)), "longitude out of range"),
         (F.coalesce((lat == 0) & (lon == 0), F.lit(False)), "placeholder"),
         (F.coalesce(present & geo.isNotNull() & ~F.coalesce(agrees, F.lit(False)), F.lit(False)), "geolocation mismatch"),
     ]
