@@ -33,8 +33,12 @@ def all_present(spec: ModelSpec = CATALOGUE) -> Column:
 
 
 def is_clean(spec: ModelSpec = CATALOGUE) -> Column:
-    """A row is clean when its year passes the threshold and every model column is present."""
-    return F.coalesce(year_after(spec) & all_present(spec), F.lit(False))
+    """A row is clean when its year passes the threshold and every model column is present.
+
+    Never null: a null column makes its presence test false, so the conjunction is false.
+    Kept as a plain conjunction so the year bound and null checks reach the Parquet scan.
+    """
+    return all_present(spec) & year_after(spec)
 
 
 def rejection_reason(spec: ModelSpec = CATALOGUE) -> Column:
