@@ -50,8 +50,13 @@ def record_version_history(spark: SparkSession, data_dir: str, path: str | None
 
 
 def mass_summary_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per trimmed classification: records, masses known, total kg, median and max grams, fell share."""
-    cat = _catalog(spark, data_dir).withColumn("rec_class", F.trim("rec_class")).withColumn("_fm", finite("mass"))
+    """Per trimmed classification: records, masses known, total kg, median and max grams, fell share.
+
+    The catalogue feeds two aggregations, so it is checkpointed once rather than merged twice.
+    """
+    from tabfit.session import checkpoint
+
+    cat = checkpoint(_catalog(spark, data_dir).withColumn("rec_class", F.trim("rec_class")).withColumn("_fm", finite("mass")))
     summary = cat.groupBy("rec_class").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(F.when(F.col("_fm"), 1).otherwise(0)).cast("bigint").alias("with_mass"),

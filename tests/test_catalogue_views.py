@@ -121,3 +121,9 @@ def test_sketches_within_bounds(spark, odd, con):
     m = distinct.merge(ex, on=["submitter_id", "row_count"], how="outer")
     assert len(m) == len(ex) == len(distinct)
     assert (np.abs(m.approx_records - m.d) <= np.ceil(0.05 * m.d)).all()
+
+
+def test_class_summary_matches_sql(spark, odd, con):
+    got = cv.mass_summary_by_class(spark, odd).toPandas()
+    exp = con.execute(sql("class_mass_summary")).df()
+    assert_frames_match(got, exp, ["rec_class"], rtol=1e-9)
