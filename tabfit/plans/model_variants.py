@@ -90,7 +90,10 @@ def _per_upload_fits(spark: SparkSession, data_dir: str) -> DataFrame:
         count_if(F.col("_clean")).alias("clean_rows"),
         count_if(F.col("is_test")).alias("test_rows"),
     ]
-    return fit_per_group(rows, "upload_id", extra), rows
+    from tabfit.session import checkpoint
+
+    # One row per upload: written once so the fits are not recomputed by each consumer.
+    return checkpoint(fit_per_group(rows, "upload_id", extra)), rows
 
 
 def per_upload_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
