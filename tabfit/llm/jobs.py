@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.llm import simhash_groups, winnowing
+from tabfit.llm import prefix_bpe, secret_index, simhash_groups, toxic_spans, winnowing
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,3 +19,31 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word-shingle fingerprints differ in at most two bits."""
     return simhash_groups.near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), shingle=3, bits=2)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the documents is held out from learning."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out)
+    scored = toxic_spans.tag(docs, toxic_spans.fit(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic_spans")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, access keys and long hexadecimal strings in every document."""
+    found = secret_index.secrets(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    kinds = F.transform("spans", lambda s: s["kind"])
+    count = [(F.size("spans") - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    shown = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", *count, F.sha2(shown, 256).alias("base_sha256"), shown.alias("spans"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, data_dir: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Encode every document with the multilingual byte-level vocabulary, and decode it again."""
+    path = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    vocabulary = prefix_bpe.read_vocabulary(path)
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    decoded = prefix_bpe.decode(prefix_bpe.encode(docs, vocabulary).drop("text"), vocabulary)
+    n_tokens = (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens")
+    return decoded.select("doc_id", n_tokens, F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
