@@ -1,13 +1,19 @@
-"""Prepares the ``documents`` table for training: each stage works on what the one before kept."""
+"""Prepares the ``documents`` table for training: each stage works on what the one before kept.
+
+Toxic texts, near duplicates and texts that repeat benchmark items go; secrets are masked in the
+texts that stay; the last stage adds token ids. All stages but the last return the columns of
+``documents``.
+"""
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.llm import simhash_groups, winnowing
+from tabfit.llm import prefix_bpe, secret_index, simhash_groups, toxic_spans, winnowing
 from tabfit.llm.staging import stored
 
 
@@ -17,6 +23,13 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"] == ids["dropped_id"], "left_anti")
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that are more likely toxic than not, learned from the table ``labels``."""
+    field = toxic_spans.fit(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    scored = toxic_spans.tag(docs, field, score_col="toxicity", spans_col="toxic_spans")
+    return scored.where("toxicity < 0.5").select(*docs.columns)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     groups = simhash_groups.near_duplicates(docs, shingle=3, bits=2)
@@ -29,9 +42,30 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return _without(docs, found.where("contaminated"))
 
 
+def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Mask passwords, access keys and long hexadecimal strings; n_chars follows the new text."""
+    found = secret_index.secrets(docs).where("size(spans) > 0")
+    ids = stored(found.select(F.col("doc_id").alias("secret_id")).distinct(), "documents-with-secrets")
+    has_secret = F.col("secret_id").isNotNull()
+    joined = docs.join(ids, docs["doc_id"] == ids["secret_id"], "left")
+    text = F.when(has_secret, secret_index.masked(F.col("text"))).otherwise(F.col("text"))
+    clean = joined.withColumn("text", text)
+    n_chars = F.when(has_secret, F.char_length("text").cast("bigint")).otherwise(F.col("n_chars"))
+    return clean.withColumn("n_chars", n_chars).select(*docs.columns)
+
+
+def add_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Add token_ids (little-endian 32-bit integers) and n_tokens of the byte-level vocabulary in TOKENIZER_DIR."""
+    vocabulary = prefix_bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return prefix_bpe.encode(docs, vocabulary).withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("bigint"))
+
+
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("toxicity", drop_toxic),
     ("near_duplicates", drop_near_duplicates),
     ("decontamination", drop_contaminated),
+    ("secrets", mask_secrets),
+    ("tokens", add_tokens),
 ]
 
 
