@@ -7,7 +7,45 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.llm import prefix_bpe, secret_index, simhash_groups, toxic_spans, winnowing
+from tabfit.llm import kd_search, prefix_bpe, secret_index, simhash_groups, token_store, toxic_spans, url_model, warc_archive, winnowing
+from tabfit.session import new_work_dir
+
+#: Hosts and paths that are accepted or rejected outright.
+URL_RULES = (
+    url_model.Rule("allow", "com"),
+    url_model.Rule("block", "example.com", "/en/"),
+    url_model.Rule("allow", "www.example.com", "/en/"),
+    url_model.Rule("block", "net", "/es/"),
+    url_model.Rule("block", "net", "/fr/"),
+)
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to WARC files, read them back, and say how each page is stored."""
+    path = new_work_dir(spark, "page-archive")
+    warc_archive.write_archive(spark.read.parquet(f"{data_dir}/pages.parquet"), path)
+    number = lambda uri: F.regexp_extract(uri, r"<urn:page:(-?\d+)>", 1).try_cast("bigint")
+    records = warc_archive.read_archive(spark, path)
+    return records.select(number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", number("refers_to").alias("refers_to"))
+
+
+def token_archive(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Store the token ids of every document, end id included, and check them as read back."""
+    path = new_work_dir(spark, "token-store")
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_store.write_store(spark.read.parquet(f"{data_dir}/documents.parquet"), path, tokenizer_file, end_id=2)
+    return token_store.read_store(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's url by URL_RULES and, where none fits, by the language models."""
+    return url_model.judge(spark.read.parquet(f"{data_dir}/pages.parquet"), URL_RULES)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches, among all embeddings, of each whose id is divisible by 50."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return kd_search.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
