@@ -53,6 +53,11 @@ def rejection_reason(spec: ModelSpec = CATALOGUE) -> Column:
     return expr
 
 
+def trimmed(column: str) -> Column:
+    """A text column without surrounding white space of any kind."""
+    return F.regexp_replace(column, r"(?U)^\s+|\s+$", "")
+
+
 def log_target(c: str | Column) -> Column:
     """ln(x + 1): -infinity at x = -1, null below -1, infinity for infinite x."""
     x = F.col(c) if isinstance(c, str) else c

@@ -68,6 +68,11 @@ def coefficient_schema(by: list[T.StructField], features: list[str]) -> T.Struct
     return T.StructType(fields)
 
 
+#: Merging partial variances of a constant feature leaves rounding noise up to about this share
+#: of its squared mean.
+ROUNDING = 1e-22
+
+
 def solve_moments_batch(pdf: pd.DataFrame, by: list[str], features: list[str], ridge: float = 0.0) -> pd.DataFrame:
     """Solve the normal equations for every row of a moments batch.
 
@@ -96,7 +101,8 @@ def solve_moments_batch(pdf: pd.DataFrame, by: list[str], features: list[str], r
     bad_label = ~no_rows & (bad > 0)
     finite = np.isfinite(cov).all(axis=(1, 2)) & np.isfinite(cy).all(axis=1) & np.isfinite(means).all(axis=1)
     diag = np.diagonal(cov, axis1=1, axis2=2)
-    candidates = ~no_rows & ~bad_label & finite & (diag > 0).all(axis=1) & (n > k)
+    varies = diag > ROUNDING * means**2
+    candidates = ~no_rows & ~bad_label & finite & varies.all(axis=1) & (n > k)
     singular = ~no_rows & ~bad_label
     if candidates.any():
         d = np.sqrt(diag[candidates])

@@ -286,7 +286,7 @@ def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sqrt(F.avg(F.col("_r") * F.col("_r"))).alias("rmse_log"),
         F.avg(F.abs("_r")).alias("mae_log"),
         F.sum(F.col("_r") * F.col("_r")).alias("_sse"),
-        (F.var_pop(spec.label) * F.count(F.lit(1))).alias("_sst"),
+        (F.var_pop(spec.label) * F.count(spec.label)).alias("_sst"),
         F.sqrt(F.avg(F.col("_g") * F.col("_g"))).alias("rmse_grams"),
         F.lit(1).alias("_k"),
     )
@@ -348,7 +348,7 @@ def csv_regression_script(spark: SparkSession, csv_path: str, show_rows: int = 2
     report = cm.report()
     report.show(show_rows, truncate=False)
     fit = cm.training_fit().first()
-    print(f"RMSE (log scale): {fit['training_rmse']:f}")
-    r2 = fit["training_r2"]
-    print(f"r2  (log scale): {r2:f}" if r2 is not None else "r2  (log scale): undefined")
+    share = fit["training_r2"]
+    explained = "no variance to explain" if share is None else f"{share:.1%} of the variance explained"
+    print(f"Training rows, log mass: typical error {fit['training_rmse']:.4f}, {explained}")
     return report

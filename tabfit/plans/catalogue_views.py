@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabfit.functions.geo import EARTH_RADIUS_KM, chord_for_arc_km, haversine_km, unit_vector, valid_place
-from tabfit.functions.model_columns import is_clean
+from tabfit.functions.model_columns import is_clean, trimmed
 from tabfit.operators.catalog import (
     CatalogStore,
     current_catalog,
@@ -56,7 +56,7 @@ def mass_summary_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from tabfit.session import checkpoint
 
-    cat = checkpoint(_catalog(spark, data_dir).withColumn("rec_class", F.trim("rec_class")).withColumn("_fm", finite("mass")))
+    cat = checkpoint(_catalog(spark, data_dir).withColumn("rec_class", trimmed("rec_class")).withColumn("_fm", finite("mass")))
     summary = cat.groupBy("rec_class").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(F.when(F.col("_fm"), 1).otherwise(0)).cast("bigint").alias("with_mass"),
@@ -91,7 +91,7 @@ def heaviest_per_class(spark: SparkSession, data_dir: str, k: int = 3) -> DataFr
     large class sends at most k rows per task.
     """
     cat = _catalog(spark, data_dir).where(F.col("rec_class").isNotNull() & finite("mass"))
-    cat = cat.withColumn("rec_class", F.trim("rec_class"))
+    cat = cat.withColumn("rec_class", trimmed("rec_class"))
     w = Window.partitionBy("rec_class").orderBy(F.desc("mass"), F.asc("record_id"))
     return (
         cat.withColumn("rank", F.row_number().over(w))
@@ -132,7 +132,7 @@ def pairs_within(records: DataFrame, max_km: float = PAIR_DISTANCE_KM) -> DataFr
     handles the +-180 longitude seam and the poles without special cases.
     """
     side = chord_for_arc_km(max_km) * 1.000001
-    cat = records.select("record_id", F.trim("rec_class").alias("rec_class"), "reclat", "reclong", *unit_vector())
+    cat = records.select("record_id", trimmed("rec_class").alias("rec_class"), "reclat", "reclong", *unit_vector())
     for c in ("x", "y", "z"):
         cat = cat.withColumn(f"c{c}", F.floor(F.col(c) * F.lit(EARTH_RADIUS_KM / side)).cast("bigint"))
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
@@ -165,11 +165,11 @@ def pairs_within(records: DataFrame, max_km: float = PAIR_DISTANCE_KM) -> DataFr
 CLUSTERS = 8
 
 
-def location_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS, seed: int = 1, max_rounds: int = 200) -> DataFrame:
+def location_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS, seed: int = 1) -> DataFrame:
     """k-means of find sites on the unit sphere (3-D vectors), refined to a stable state.
 
-    MLlib's k-means|| picks the starting centres; Lloyd rounds then continue until no centre
-    moves, so every record sits with its nearest centre (ties to the lower number) and every
+    MLlib's k-means|| picks the starting centres; Lloyd rounds then continue until no record
+    changes cluster, so every record sits with its nearest centre (ties to the lower number) and every
     centre is the mean of its members. The points are checkpointed once; a round sends only
     k centres between the driver and the executors.
     """
@@ -198,7 +198,7 @@ def location_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS, see
                 best_d = F.least(d, best_d)
         return best
 
-    for _ in range(max_rounds):
+    while True:
         stats = (
             pts.withColumn("cluster", assign(centers))
             .groupBy("cluster")
@@ -217,11 +217,10 @@ def location_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS, see
             )
             missing = sorted(set(range(len(centers))) - {r["cluster"] for r in stats})[0]
             new[missing] = (far["x"], far["y"], far["z"])
-        if new == centers:
-            break
+        settled = pts.where(assign(new) != assign(centers)).isEmpty()
         centers = new
-    else:
-        raise RuntimeError("k-means did not reach a stable state")
+        if settled:
+            break
     table = spark.createDataFrame(
         [(i, *c) for i, c in enumerate(centers)], "cluster int, center_x double, center_y double, center_z double"
     )
@@ -248,7 +247,7 @@ def approx_mass_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 20
     0.001 n + 1 the report allows.
     """
     qs = [0.5, 0.9, 0.99]
-    rows = _landings(spark, data_dir).where(is_clean()).select(F.trim("rec_class").alias("rec_class"), "mass")
+    rows = _landings(spark, data_dir).where(is_clean()).select(trimmed("rec_class").alias("rec_class"), "mass")
     agg = rows.groupBy("rec_class").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("mass", qs, accuracy).alias("_q"),
@@ -278,7 +277,7 @@ def approx_top_classes(spark: SparkSession, data_dir: str, share: float = 0.01,
     ``approx_top_k`` keeps at most ``tracked`` counters per task and merges them, one pass
     with bounded memory; its count error stays far below 0.1% of the rows.
     """
-    rows = _landings(spark, data_dir).where(is_clean()).select(F.trim("rec_class").alias("c"))
+    rows = _landings(spark, data_dir).where(is_clean()).select(trimmed("rec_class").alias("c"))
     k = int(1 / share) * 4
     top = rows.agg(
         F.count(F.lit(1)).alias("n"),

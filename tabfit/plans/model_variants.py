@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.functions.model_columns import clip_negative, inverse_log, is_clean, log_target, split_bucket
+from tabfit.functions.model_columns import clip_negative, inverse_log, is_clean, log_target, split_bucket, trimmed
 from tabfit.operators.least_squares import fit_groups, moment_columns, predict_with, solve_moments_batch, coefficient_schema
 from tabfit.plans.catalogue_model import CatalogueModel, model_rows, scaling, standardize
 from tabfit.sources.tables import read_table
@@ -32,7 +32,7 @@ def _coef_cols(prefix: str = "") -> list[Column]:
 
 def trimmed_class(c: str = "rec_class") -> Column:
     """Classification with surrounding white space removed; case and inner text kept."""
-    return F.trim(F.col(c))
+    return trimmed(c)
 
 
 # ----------------------------------------------------------------------------- per group fits

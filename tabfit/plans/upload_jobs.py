@@ -407,18 +407,34 @@ def oldest_and_current_keys(keys: DataFrame) -> DataFrame:
     ).where((F.col("n") >= 2) & F.col("cur").isNotNull())
 
 
-def reencrypt(archive: DataFrame, staging: str) -> DataFrame:
-    """Re-encrypt archived tokens from ``old_key`` to ``new_key`` (columns of ``archive``).
-
-    New tokens are first written to ``staging``; only those that verify under the new key and
-    decrypt to the same bytes are returned to replace the archived ones.
+def reencrypt(archive: DataFrame, rotation: DataFrame, keys: DataFrame, work: str) -> DataFrame:
+    """Move archived tokens (upload_id, key_id, token) to the keys that ``rotation`` names.
+
+    ``rotation`` has upload_id and new_key_id; ``keys`` has key_id and fernet_key. New tokens are
+    first written to ``work``/staging. One replaces the archived token in ``work``/archive, the
+    archive's next version, only if it verifies and gives back the same bytes; all other tokens stay
+    as they are. Keys and decrypted bytes are joined in where needed and never written. Returns
+    the next version with ``old_key_id`` (null where the token stayed).
     """
-    dec = with_fernet_plaintext(archive, "token", "old_key", out="_plain", valid="_old_ok").where("_old_ok")
-    new = with_fernet_token(dec, "_plain", "new_key", out="new_token")
-    new.drop("token").write.mode("overwrite").parquet(staging)
-    staged = archive.sparkSession.read.parquet(staging)
-    check = with_fernet_plaintext(staged, "new_token", "new_key", out="_check", valid="_new_ok")
-    return check.where(F.col("_new_ok") & (F.col("_check") == F.col("_plain"))).drop("_plain", "_check")
+    spark = archive.sparkSession
+    secret = keys.select("key_id", F.col("fernet_key").alias("_old"))
+    new_secret = keys.select(F.col("key_id").alias("new_key_id"), F.col("fernet_key").alias("_new"))
+    todo = archive.join(rotation, "upload_id").join(secret, "key_id").join(new_secret, "new_key_id")
+    plain = with_fernet_plaintext(todo, "token", "_old", out="_plain", valid="_old_ok").where("_old_ok")
+    fresh = with_fernet_token(plain, "_plain", "_new", out="new_token")
+    fresh.select("upload_id", "new_key_id", "new_token").write.parquet(f"{work}/staging")
+    staged = todo.join(spark.read.parquet(f"{work}/staging"), ["upload_id", "new_key_id"])
+    both = with_fernet_plaintext(staged, "token", "_old", out="_plain", valid="_old_ok")
+    both = with_fernet_plaintext(both, "new_token", "_new", out="_check", valid="_new_ok")
+    verified = both.where(F.col("_new_ok") & (F.col("_check") == F.col("_plain"))).select("upload_id", "new_key_id", "new_token")
+    moved = F.col("new_token").isNotNull()
+    archive.join(verified, "upload_id", "left").select(
+        "upload_id",
+        F.when(moved, F.col("key_id")).alias("old_key_id"),
+        F.when(moved, F.col("new_key_id")).otherwise(F.col("key_id")).alias("key_id"),
+        F.coalesce("new_token", "token").alias("token"),
+    ).write.parquet(f"{work}/archive")
+    return spark.read.parquet(f"{work}/archive")
 
 
 def archive_integrity(files: DataFrame, archive: DataFrame, key: DataFrame) -> DataFrame:

@@ -27,11 +27,12 @@ LABEL = CATALOGUE.label
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
-    """A table folder read as a file stream (new Parquet files of that table become new rows)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A table read as a file stream, be it a single Parquet file or a folder of part files."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    # Spark takes a plain path for a folder; a pattern, here for just this name, may also be a file.
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, max_files: int | None = None) -> DataFrame:
@@ -89,7 +90,7 @@ def hourly_arrivals(stream: DataFrame, uploads: DataFrame, out_path: str, checkp
     The state is one row per (hour, channel, upload) -- far smaller than the rows -- and each
     batch rewrites the complete table, so a replayed batch is harmless.
     """
-    rows = stream.join(F.broadcast(uploads.select("upload_id", "channel")), "upload_id", "left")
+    rows = stream.join(uploads.select("upload_id", "channel"), "upload_id", "left")
     agg = rows.groupBy(hour_start("received_at").alias("hour_start"), "channel", "upload_id").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.sum(F.when(is_clean(), 1).otherwise(0)).cast("bigint").alias("clean_rows"),
@@ -121,7 +122,7 @@ def late_rows(stream: DataFrame, uploads: DataFrame, counts_path: str, late_path
     arrival, so late rows are counted (and kept in a side table) rather than dropped.
     """
     up = uploads.select("upload_id", F.col("received_at").alias("upload_at"))
-    rows = stream.join(F.broadcast(up), "upload_id").withColumn("window_start", hour_start("upload_at"))
+    rows = stream.join(up, "upload_id").withColumn("window_start", hour_start("upload_at"))
     limit = F.col("window_start") + F.expr(f"INTERVAL {ALLOWED_LATENESS_HOURS + 1} HOURS")
     rows = rows.withColumn("is_late", F.col("received_at") > limit)
     run_available(
