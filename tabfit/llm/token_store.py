@@ -10,11 +10,14 @@ segment row and decompresses one frame.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,28 +31,59 @@ SAMPLE, SAMPLE_CHARS, DICTIONARY_BYTES = 1000, 20_000, 64 << 10
 SHARD, SEGMENT_BYTES, SEGMENT_DOCS = 4000, 4 << 20, 1000
 #: Encoded words remembered by a worker (about 100 MB); the memory is then emptied and refilled.
 REMEMBERED = 500_000
+END = "</w>"
 SEGMENT = "shard int, dictionary string, doc_ids array<bigint>, starts array<bigint>, sizes array<bigint>, offsets array<bigint>, frames binary"
 
 
 class _Words(dict):
     """Ids of text between spaces, as little-endian 32-bit integers.
 
-    The vocabulary's rules never join text across a space, so words can be encoded one by one.
+    The vocabulary lower-cases a text, cuts it into pieces by a pattern and never joins text across
+    a space. So a word's ids are those of its pieces, and new pieces are handed to the library many
+    at a time, joined by spaces: a token that ends in END is the last of its piece.
     """
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-
-    def encode(self, text: str, end: bytes) -> bytes:
-        words = text.split(" ")
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith(END)]] = True
+        steps = (json.loads(definition)["pre_tokenizer"] or {}).get("pretokenizers", [])
+        patterns = [s["pattern"]["Regex"] for s in steps if s["type"] == "Split" and s["invert"]]
+        self.pattern = regex.compile(patterns[0]) if patterns and self.closes.any() else None
+        self.pieces: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str], end: bytes) -> list[bytes]:
         if len(self) > REMEMBERED:
             self.clear()
-        new = list({w for w in words if w not in self})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+        if len(self.pieces) > REMEMBERED:
+            self.pieces.clear()
+        split = [text.split(" ") for text in texts]
+        self._learn(list({word for words in split for word in words if word not in self}))
+        return [b"".join(map(self.__getitem__, words)) + end for words in split]
+
+    def _learn(self, words: list[str]) -> None:
+        cut = {w: self.pattern.findall(w.lower()) for w in words if _plain(w)} if self.pattern else {}
+        new = list({p for pieces in cut.values() for p in pieces if p not in self.pieces})
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
+        data = ids.tobytes()
+        self.pieces.update((p, data[a:b]) for p, a, b in zip(new, [0, *ends], ends, strict=False))
+        for word, pieces in cut.items():
+            self[word] = b"".join([self.pieces[p] for p in pieces])
+        rest = [w for w in words if w not in cut]
+        for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
             self[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, words)) + end
+
+
+def _plain(word: str) -> bool:
+    """Whether lower-casing and composing characters can't affect each other, or the word's cuts."""
+    if word.isascii():
+        return True
+    low = word.lower()
+    return len(low) == len(word) and "\u03a3" not in word and is_normalized("NFC", word) and is_normalized("NFC", low)
 
 
 _WORDS: dict[int, _Words] = {}
@@ -87,7 +121,7 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = batch.slice(at, 500)
-                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([words.encode(t, end) for t in rows.column(1).to_pylist()], pa.binary())], names=["id", "ids"])
+                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(words.encode(rows.column(1).to_pylist(), end), pa.binary())], names=["id", "ids"])
 
     picked = own.select("id").orderBy(F.xxhash64("id")).limit(SAMPLE).distinct()
     sample = own.where(F.length("text") <= SAMPLE_CHARS).join(F.broadcast(picked), "id").mapInArrow(ids, "id bigint, ids binary")
