@@ -21,6 +21,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tabfit.session import ship_package
+
 #: How a text is cut into pieces, which are encoded separately.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: A single space between two visible characters always begins a piece.
@@ -178,6 +180,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_
     A null text counts as empty and has no ids. Text is never read as a special token. A column
     already named ``ids_col`` is replaced.
     """
+    ship_package(docs.sparkSession)
     own = docs.drop(ids_col)
     column = own.columns.index(text_col)
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -195,6 +198,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
     """All columns of ``encoded`` with ``bytes_col``: the bytes that the ids stand for (null ids: none)."""
+    ship_package(encoded.sparkSession)
     own = encoded.drop(bytes_col)
     column = own.columns.index(ids_col)
     sent = encoded.sparkSession.sparkContext.broadcast(vocabulary)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tabfit.llm.staging import stored
+from tabfit.session import ship_package
 
 #: The dictionary is trained on at most this many documents, none of more than SAMPLE_CHARS characters.
 SAMPLE, SAMPLE_CHARS, DICTIONARY_BYTES = 1000, 20_000, 64 << 10
@@ -111,6 +112,7 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id
     next to each other. Ids must be integers. Other columns are ignored.
     """
     spark = docs.sparkSession
+    ship_package(spark)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
     end = np.array([end_id], "<u4").tobytes()
@@ -173,6 +175,7 @@ def read_store(spark: SparkSession, path: str, only: list[int] | None = None) ->
 
     With ``only``, just the frames of these documents are decompressed.
     """
+    ship_package(spark)
     segments = spark.read.schema(SEGMENT).parquet(f"{path}/segments")
     dictionaries = {r.dictionary: bytes(r.content) for r in spark.read.parquet(f"{path}/dictionary").collect()}
     wanted = None if only is None else set(only)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabfit.llm.byte_words import Words, text_blocks, words_of
+from tabfit.session import ship_package
 
 #: The field is fitted on at most this many labelled texts of each class, picked by a hash of the
 #: id, and on none of more characters than SAMPLE_CHARS. Scoring reads every text whole.
@@ -226,6 +227,7 @@ def tag(docs: DataFrame, field: Field, text_col: str = "text", score_col: str =
     Spans are offsets in code points, end exclusive. A null or wordless text has no spans and the
     lowest evidence. Columns already named like the new ones are replaced.
     """
+    ship_package(docs.sparkSession)
     own = docs.drop(score_col, spans_col)
     sent = docs.sparkSession.sparkContext.broadcast(field)
     column = own.columns.index(text_col)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabfit.llm.byte_words import mixed, text_blocks
+from tabfit.session import ship_package
 
 #: Counts of all contexts and of all bytes after them share a table of this many slots, by hash.
 ORDER, SLOTS = 5, 1 << 20
@@ -139,6 +140,7 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...], id_col: str = "page_id", ur
     rule fits is allowed. So is a null or empty url unless the threshold is above 0. Repeated rows
     are judged alike; other columns are ignored.
     """
+    ship_package(pages.sparkSession)
     own = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url")).withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     ruled = own.withColumns({"rule": _by_rule(rules, lambda r: r.name), "ruling": _by_rule(rules, lambda r: r.verdict)})
     labelled = ruled.where("ruling is not null").select("url", (F.col("ruling") == "allow").cast("int").alias("accepted"))
