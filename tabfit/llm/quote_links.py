@@ -75,10 +75,9 @@ def _places(links: DataFrame) -> DataFrame:
     now = stored(links.withColumn("depth", F.lit(1)), "message-places")
     while True:
         above = now.select(F.col("node").alias("up"), F.col("up").alias("up2"), F.col("top_at").alias("top2"), F.col("depth").alias("more"))
-        joined = now.join(above, "up", "left")
-        if joined.where("up2 is not null").isEmpty():
-            return now.select("node", "top_at", "depth")
-        now = stored(
-            joined.select("node", F.coalesce("up2", "up").alias("up"), F.coalesce("top2", "top_at").alias("top_at"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")),
-            "message-places",
-        )
+        moved = F.col("up2").isNotNull().alias("moved")
+        further = [F.coalesce("up2", "up").alias("up"), F.coalesce("top2", "top_at").alias("top_at"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")]
+        after = stored(now.join(above, "up", "left").select("node", *further, moved), "message-places")
+        if after.where("moved").isEmpty():
+            return after.drop("moved")
+        now = after.drop("moved")
