@@ -30,18 +30,18 @@ from tabfit.session import ship_package
 SAMPLE, SAMPLE_CHARS, DICTIONARY_BYTES = 1000, 20_000, 64 << 10
 #: Documents in a shard (one after the other in id order), and the most bytes and documents in a segment.
 SHARD, SEGMENT_BYTES, SEGMENT_DOCS = 4000, 4 << 20, 1000
-#: Encoded words remembered by a worker (about 100 MB); the memory is then emptied and refilled.
+#: Encoded pieces remembered by a worker (about 100 MB); the memory is then emptied and refilled.
 REMEMBERED = 500_000
 END = "</w>"
 SEGMENT = "shard int, dictionary string, doc_ids array<bigint>, starts array<bigint>, sizes array<bigint>, offsets array<bigint>, frames binary"
 
 
-class _Words(dict):
-    """Ids of text between spaces, as little-endian 32-bit integers.
+class _Encoder:
+    """Ids of texts as little-endian 32-bit integers.
 
-    The vocabulary lower-cases a text, cuts it into pieces by a pattern and never joins text across
-    a space. So a word's ids are those of its pieces, and new pieces are handed to the library many
-    at a time, joined by spaces: a token that ends in END is the last of its piece.
+    The vocabulary lower-cases a text, cuts it into pieces by a pattern and encodes each on its own.
+    So pieces are remembered, and new ones are handed to the library many at a time, joined by
+    spaces: a token that ends in END is the last of its piece.
     """
 
     def __init__(self, definition: str) -> None:
@@ -57,44 +57,36 @@ class _Words(dict):
         self.pieces: dict[str, bytes] = {}
 
     def encode(self, texts: list[str], end: bytes) -> list[bytes]:
-        if len(self) > REMEMBERED:
-            self.clear()
         if len(self.pieces) > REMEMBERED:
             self.pieces.clear()
-        split = [text.split(" ") for text in texts]
-        self._learn(list({word for words in split for word in words if word not in self}))
-        return [b"".join(map(self.__getitem__, words)) + end for words in split]
-
-    def _learn(self, words: list[str]) -> None:
-        cut = {w: self.pattern.findall(w.lower()) for w in words if _plain(w)} if self.pattern else {}
-        new = list({p for pieces in cut.values() for p in pieces if p not in self.pieces})
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, "<u4")
-        ends = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
+        cut = [self.pattern.findall(text.lower()) if self.pattern and _plain(text) else None for text in texts]
+        self._learn(list(set().union(*filter(None, cut)).difference(self.pieces)))
+        whole = iter(self.tokenizer.encode_batch_fast([t for t, pieces in zip(texts, cut, strict=True) if pieces is None], add_special_tokens=False))
+        return [(np.array(next(whole).ids, "<u4").tobytes() if pieces is None else b"".join(map(self.pieces.__getitem__, pieces))) + end for pieces in cut]
+
+    def _learn(self, new: list[str]) -> None:
+        ids = np.array(self.tokenizer.encode(" ".join(new), add_special_tokens=False).ids, "<u4")
+        ends = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist() if new else []
         data = ids.tobytes()
         self.pieces.update((p, data[a:b]) for p, a, b in zip(new, [0, *ends], ends, strict=False))
-        for word, pieces in cut.items():
-            self[word] = b"".join([self.pieces[p] for p in pieces])
-        rest = [w for w in words if w not in cut]
-        for word, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, "<u4").tobytes()
 
 
-def _plain(word: str) -> bool:
-    """Whether lower-casing and composing characters can't affect each other, or the word's cuts."""
-    if word.isascii():
+def _plain(text: str) -> bool:
+    """Whether lower-casing and composing characters can't affect each other, or the text's cuts."""
+    if text.isascii():
         return True
-    low = word.lower()
-    return len(low) == len(word) and "\u03a3" not in word and is_normalized("NFC", word) and is_normalized("NFC", low)
+    low = text.lower()
+    return len(low) == len(text) and "\u03a3" not in text and is_normalized("NFC", text) and is_normalized("NFC", low)
 
 
-_WORDS: dict[int, _Words] = {}
+_ENCODERS: dict[int, _Encoder] = {}
 
 
-def _encoder(definition: str) -> _Words:
+def _encoder(definition: str) -> _Encoder:
     key = hash(definition)
-    if key not in _WORDS:
-        _WORDS[key] = _Words(definition)
-    return _WORDS[key]
+    if key not in _ENCODERS:
+        _ENCODERS[key] = _Encoder(definition)
+    return _ENCODERS[key]
 
 
 def _trained(samples: list[bytes]) -> bytes:
@@ -119,11 +111,11 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id
     own = docs.select(F.col(id_col).cast("bigint").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
 
     def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _encoder(definition.value)
+        encoder = _encoder(definition.value)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = batch.slice(at, 500)
-                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(words.encode(rows.column(1).to_pylist(), end), pa.binary())], names=["id", "ids"])
+                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(encoder.encode(rows.column(1).to_pylist(), end), pa.binary())], names=["id", "ids"])
 
     picked = own.select("id").orderBy(F.xxhash64("id")).limit(SAMPLE).distinct()
     sample = own.where(F.length("text") <= SAMPLE_CHARS).join(F.broadcast(picked), "id").mapInArrow(ids, "id bigint, ids binary")
