@@ -73,11 +73,14 @@ def coefficient_schema(by: list[T.StructField], features: list[str]) -> T.Struct
 ROUNDING = 1e-22
 
 
-def solve_moments_batch(pdf: pd.DataFrame, by: list[str], features: list[str], ridge: float = 0.0) -> pd.DataFrame:
+def solve_moments_batch(pdf: pd.DataFrame, by: list[str], features: list[str], ridge: float = 0.0, unique: bool = True) -> pd.DataFrame:
     """Solve the normal equations for every row of a moments batch.
 
     With ``ridge`` > 0 the objective is mean squared residual / 2 + ridge / 2 * |b|^2 on the
     given features (the intercept is not penalised), i.e. (C + ridge I) b = c.
+    That always has one answer. Without a penalty, rows whose features depend on each other have
+    many; they fail, or with ``unique`` off get the one of least norm on the standardized scale
+    (all of them fit alike).
     """
     k = len(features)
     rows = len(pdf)
@@ -102,19 +105,22 @@ def solve_moments_batch(pdf: pd.DataFrame, by: list[str], features: list[str], r
     finite = np.isfinite(cov).all(axis=(1, 2)) & np.isfinite(cy).all(axis=1) & np.isfinite(means).all(axis=1)
     diag = np.diagonal(cov, axis1=1, axis2=2)
     varies = diag > ROUNDING * means**2
-    candidates = ~no_rows & ~bad_label & finite & varies.all(axis=1) & (n > k)
+    usable = ~no_rows & ~bad_label & finite
     singular = ~no_rows & ~bad_label
-    if candidates.any():
-        d = np.sqrt(diag[candidates])
-        corr = cov[candidates] / (d[:, :, None] * d[:, None, :])
-        min_eig = np.linalg.eigvalsh(corr)[:, 0]
-        ok_rank = min_eig > SINGULAR_TOLERANCE
-        idx = np.flatnonzero(candidates)[ok_rank]
-        system = cov[idx] + ridge * np.eye(k)[None, :, :]
-        b = np.linalg.solve(system, cy[idx][:, :, None])[:, :, 0]
-        coef[idx] = b
-        intercept[idx] = m_y[idx] - np.einsum("ij,ij->i", b, means[idx])
-        singular[idx] = False
+    spread = np.where(varies, np.sqrt(np.where(varies, diag, 1.0)), np.inf)
+    corr = np.where(usable[:, None, None], cov, 0.0) / (spread[:, :, None] * spread[:, None, :])
+    full_rank = usable & varies.all(axis=1) & (n > k)
+    if rows:
+        full_rank &= np.linalg.eigvalsh(corr)[:, 0] > SINGULAR_TOLERANCE
+    solved = usable if ridge > 0 else full_rank
+    coef[solved] = np.linalg.solve(cov[solved] + ridge * np.eye(k), cy[solved][:, :, None])[:, :, 0]
+    if ridge == 0 and not unique:
+        rest = usable & ~full_rank
+        inverse = np.linalg.pinv(corr[rest], rcond=SINGULAR_TOLERANCE, hermitian=True)
+        coef[rest] = np.einsum("nij,nj->ni", inverse, cy[rest] / spread[rest]) / spread[rest]
+        solved = usable
+    intercept[solved] = m_y[solved] - np.einsum("ij,ij->i", coef[solved], means[solved])
+    singular &= ~solved
     status[no_rows | bad_label | singular] = "failed"
     reason[singular] = REASON_SINGULAR
     reason[bad_label] = REASON_BAD_LABEL
@@ -141,6 +147,7 @@ def fit_groups(
     by: list[str] | None = None,
     where: Column | None = None,
     ridge: float = 0.0,
+    unique: bool = True,
 ) -> DataFrame:
     """One least-squares fit per group of ``by`` (or one for the whole table).
 
@@ -156,7 +163,7 @@ def fit_groups(
 
     def solve(batches):
         for pdf in batches:
-            yield solve_moments_batch(pdf, by, features, ridge)
+            yield solve_moments_batch(pdf, by, features, ridge, unique)
 
     return moments.mapInPandas(solve, schema)
 
@@ -188,13 +195,15 @@ def fit_linear_model(
     target: str,
     where: Column | None = None,
     ridge: float = 0.0,
+    unique: bool = True,
 ) -> LinearModel:
     """Fit one model over ``df`` (rows where ``where`` holds) and bring its parameters to the driver.
 
     Raises ValueError naming ``target`` when a training label is null or infinite, and
-    ValueError('singular fit') when the training vectors do not determine the coefficients.
+    ValueError('singular fit') when the training vectors do not determine the coefficients
+    (unless ``unique`` is off, for callers that only need fitted values).
     """
-    row = fit_groups(df, features, label, where=where, ridge=ridge).first()
+    row = fit_groups(df, features, label, where=where, ridge=ridge, unique=unique).first()
     if row is None or row["n"] == 0:
         raise ValueError("no training rows")
     if row["reason"] == REASON_BAD_LABEL:

@@ -53,10 +53,15 @@ def model_rows(df: DataFrame, spec: ModelSpec = CATALOGUE, keep: list[str] | Non
 
 @dataclass
 class CatalogueModel:
-    """One fit of the log-mass model over a landings table."""
+    """One fit of the log-mass model over a landings table.
+
+    Features that depend on each other still give fitted values; with ``unique`` such a table is
+    refused, as its coefficients have no single answer.
+    """
 
     landings: DataFrame
     spec: ModelSpec = CATALOGUE
+    unique: bool = False
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -65,7 +70,7 @@ class CatalogueModel:
     @cached_property
     def model(self) -> LinearModel:
         s = self.spec
-        return fit_linear_model(self.rows, list(s.features), s.label, s.target, where=~F.col("is_test"))
+        return fit_linear_model(self.rows, list(s.features), s.label, s.target, where=~F.col("is_test"), unique=self.unique)
 
     def prediction(self) -> Column:
         return self.model.predict()
@@ -268,7 +273,7 @@ def model_coefficients(spark: SparkSession, data_dir: str, path: str | None = No
     """Fit the catalogue model, store its parameters for later scoring, and return them."""
     from tabfit.operators.model_store import save_model
 
-    cm = CatalogueModel(_landings(spark, data_dir))
+    cm = CatalogueModel(_landings(spark, data_dir), unique=True)
     path = path or new_work_dir(spark, "model")
     save_model(spark, cm.model, scaling(cm.rows, cm.spec), path)
     return coefficient_table(spark, cm)

@@ -142,3 +142,25 @@ def test_preview_rows_are_report_rows(spark, sf001):
     assert len(preview) == 20
     merged = preview.merge(report, on=list(report.columns), how="left", indicator=True)
     assert (merged["_merge"] == "both").all()
+
+
+def test_dependent_features_still_predict(spark):
+    """Latitude repeats longitude and the year is constant: fitted values are those of one feature."""
+    import numpy as np
+
+    from tabfit.operators.least_squares import fit_linear_model
+
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=60) * 30
+    y = 2 + 0.05 * x + rng.normal(size=60)
+    frame = spark.createDataFrame([(1950.1, float(a), float(a), float(b)) for a, b in zip(x, y)], "year double, reclat double, reclong double, log_mass double").repartition(5)
+    features = ["year", "reclat", "reclong"]
+    slope, constant = np.polyfit(x, y, 1)
+    model = fit_linear_model(frame, features, "log_mass", "mass", unique=False)
+    got = np.array([r for r in frame.select("reclat", model.predict()).collect()])
+    assert np.allclose(got[:, 1], constant + slope * got[:, 0], atol=1e-8)
+
+    # With a penalty the coefficients are unique again: both copies share the weight.
+    ridge = fit_linear_model(frame, features, "log_mass", "mass", ridge=0.5)
+    variance, covariance = x.var(), ((x - x.mean()) * y).mean()
+    assert np.allclose(ridge.coefficients, [0, *[covariance / (2 * variance + 0.5)] * 2], atol=1e-8)
