@@ -16,13 +16,13 @@ _MARKS = r"^\s*((?:>\s*)+)"
 
 
 def _lines(text: Column) -> Column:
-    """Per line of ``text``: its quote level, its words without the marks, and the words' hash (null if none)."""
+    """Per line of ``text``: its quote level, its words without the marks, and the words' hash (that of an empty string if none)."""
 
     def parsed(line: Column) -> Column:
         level = F.char_length(F.regexp_replace(F.regexp_extract(line, _MARKS, 1), r"[^>]", ""))
         body = F.regexp_replace(line, _MARKS, "")
         words = F.trim(F.regexp_replace(F.lower(body), r"[\s\p{Punct}]+", " "))
-        return F.struct(level.alias("level"), line.alias("line"), F.when(words != "", F.xxhash64(words)).alias("hash"))
+        return F.struct(level.alias("level"), line.alias("line"), F.xxhash64(words).alias("hash"))
 
     return F.transform(F.split(text, r"\r?\n", -1), parsed)
 
@@ -43,7 +43,7 @@ def linked(messages: DataFrame, group_col: str = "conv_id", order_col: str = "tu
     new = ["quoted_lines", "linked_lines", "reply_to", "thread", "depth"]
     own = messages.drop(*new)
     rows = stored(own.select(F.monotonically_increasing_id().alias("_row"), F.struct(*own.columns).alias("_own"), _lines(F.col(text_col)).alias("_lines")), "parsed-messages")
-    lines = rows.select("_row", F.col(f"_own.{group_col}").alias("group"), F.col(f"_own.{order_col}").alias("at"), F.explode("_lines").alias("l")).select("_row", "group", "at", "l.level", "l.hash").where("hash is not null and at is not null")
+    lines = rows.select("_row", F.col(f"_own.{group_col}").alias("group"), F.col(f"_own.{order_col}").alias("at"), F.explode("_lines").alias("l")).select("_row", "group", "at", "l.level", "l.hash").where((F.col("hash") != F.xxhash64(F.lit(""))) & F.col("at").isNotNull())
     quotes = lines.where("level > 0")
     asked = quotes.select("group", "hash").distinct()
     originals = lines.where("level = 0").join(asked, [lines["group"].eqNullSafe(asked["group"]), lines["hash"] == asked["hash"]], "left_semi")
