@@ -71,13 +71,16 @@ def linked(messages: DataFrame, group_col: str = "conv_id", order_col: str = "tu
 
 
 def _places(links: DataFrame) -> DataFrame:
-    """Follow ``node`` to ``up`` to the first message of each thread, doubling the steps each time."""
-    now = stored(links.withColumn("depth", F.lit(1)), "message-places")
-    while True:
-        above = now.select(F.col("node").alias("up"), F.col("up").alias("up2"), F.col("top_at").alias("top2"), F.col("depth").alias("more"))
-        moved = F.col("up2").isNotNull().alias("moved")
-        further = [F.coalesce("up2", "up").alias("up"), F.coalesce("top2", "top_at").alias("top_at"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")]
-        after = stored(now.join(above, "up", "left").select("node", *further, moved), "message-places")
-        if after.where("moved").isEmpty():
-            return after.drop("moved")
-        now = after.drop("moved")
+    """Follow ``node`` to ``up`` to the first message of each thread, doubling the steps each time.
+
+    Only messages that are not there yet take part in the next step.
+    """
+    replies = links.select(F.col("node").alias("up"), F.lit(True).alias("is_reply"))
+    unfinished = F.coalesce("is_reply", F.lit(False)).alias("unfinished")
+    now = stored(links.join(replies, "up", "left").select("node", "up", "top_at", F.lit(1).alias("depth"), unfinished), "message-places")
+    while not now.where("unfinished").isEmpty():
+        above = now.select(F.col("node").alias("up"), F.struct("up", "top_at", "depth", "unfinished").alias("above"))
+        depth = (F.col("depth") + F.col("above.depth")).alias("depth")
+        further = now.where("unfinished").join(above, "up").select("node", "above.up", "above.top_at", depth, "above.unfinished")
+        now = stored(now.where("not unfinished").unionByName(further), "message-places")
+    return now.select("node", "top_at", "depth")
