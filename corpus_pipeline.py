@@ -17,10 +17,15 @@ from tabfit.llm import prefix_bpe, secret_index, simhash_groups, toxic_spans, wi
 from tabfit.llm.staging import stored
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but for the ids in ``dropped``; these are stored first, so few ids need no shuffle of texts."""
-    ids = stored(dropped.select(F.col("doc_id").alias("dropped_id")).distinct(), "dropped-documents")
-    return docs.join(ids, docs["doc_id"] == ids["dropped_id"], "left_anti")
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, stored, with a number ``row`` of each row's own: ids may be missing or shared."""
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Numbered ``rows`` but for those in ``dropped``; these are stored first, so few need no shuffle of texts."""
+    gone = stored(dropped.select(F.col("row").alias("dropped_row")), "dropped-documents")
+    return rows.join(gone, rows["row"] == gone["dropped_row"], "left_anti").drop("row")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,23 +36,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash_groups.near_duplicates(docs, shingle=3, bits=2)
-    return _without(docs, groups.where("doc_id <> component_id"))
+    """Keep one document of each group of near duplicates: the first with the smallest id, or without any id the first."""
+    rows = _numbered(docs)
+    no_id = F.when(F.col("doc_id").isNull(), 1).alias("no_id")  # null, which sorts first, where there is an id
+    ranked = rows.select(F.struct(no_id, "doc_id", "row").alias("rank"), "text")
+    groups = simhash_groups.near_duplicates(ranked, id_col="rank", shingle=3, bits=2)
+    return _without(rows, groups.where("rank.row <> component_id.row").select("rank.row"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats benchmark items."""
-    found = winnowing.contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return _without(docs, found.where("contaminated"))
+    rows = _numbered(docs)
+    found = winnowing.contamination(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_col="row")
+    return _without(rows, found.where("contaminated"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mask passwords, access keys and long hexadecimal strings; n_chars follows the new text."""
-    found = secret_index.secrets(docs).where("size(spans) > 0")
-    ids = stored(found.select(F.col("doc_id").alias("secret_id")).distinct(), "documents-with-secrets")
-    has_secret = F.col("secret_id").isNotNull()
-    joined = docs.join(ids, docs["doc_id"] == ids["secret_id"], "left")
+    rows = _numbered(docs)
+    found = secret_index.secrets(rows, id_col="row").where("size(spans) > 0")
+    secret = stored(found.select(F.col("row").alias("secret_row")), "documents-with-secrets")
+    has_secret = F.col("secret_row").isNotNull()
+    joined = rows.join(secret, rows["row"] == secret["secret_row"], "left")
     text = F.when(has_secret, secret_index.masked(F.col("text"))).otherwise(F.col("text"))
     clean = joined.withColumn("text", text)
     n_chars = F.when(has_secret, F.char_length("text").cast("bigint")).otherwise(F.col("n_chars"))

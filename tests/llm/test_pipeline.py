@@ -22,3 +22,27 @@ def test_each_decision_takes_effect(spark, tmp_path):
     assert not {900, 901} & set(out)
     assert secret not in out[902].text and out[902].n_chars == len(out[902].text)
     assert out[903].n_tokens == 0 and out[1].n_tokens * 4 == len(out[1].token_ids)
+
+
+def test_decisions_hold_for_rows_whose_ids_are_missing_or_shared(spark, tmp_path):
+    rng = np.random.default_rng(2)
+    text = lambda n=40: " ".join("".join(rng.choice(list("abdegiklmnorstu"), 6)) for _ in range(n))
+    a, b, c, d, e, item, plain = text(), text(), text(), text(), text(), text(20), text()
+    secret = f"{text()} token=abcdef123"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def kept(stage, rows):
+        docs = spark.createDataFrame([(i, t, 5) for i, t in rows], "doc_id long, text string, n_chars long").repartition(3)
+        out = stage(spark, docs, str(tmp_path))
+        assert out.columns == docs.columns
+        return sorted(((r.doc_id, r.text, r.n_chars) for r in out.collect()), key=str)
+
+    def rows(*found):
+        return sorted(((i, t, 5) for i, t in found), key=str)
+
+    copies = [(None, a), (None, a), (7, a), (8, a), (5, b), (5, b), (2, c), (6, c), (6, d), (None, e), (None, e)]
+    assert kept(corpus_pipeline.drop_near_duplicates, copies) == rows((7, a), (5, b), (2, c), (6, d), (None, e))
+    assert kept(corpus_pipeline.drop_contaminated, [(None, item), (None, a), (8, item), (8, b)]) == rows((None, a), (8, b))
+    masked = secret.replace("token=abcdef123", "[SECRET]")
+    got = kept(corpus_pipeline.mask_secrets, [(None, secret), (9, secret), (9, plain), (None, a)])
+    assert got == sorted([(None, masked, len(masked)), (9, masked, len(masked)), (9, plain, 5), (None, a, 5)], key=str)
