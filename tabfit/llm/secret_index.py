@@ -120,8 +120,8 @@ def secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc
 
     Offsets count code points, the end is exclusive; spans are sorted by start, then by the rule's
     place in ``rules`` (rank). Matches of one rule never overlap; those of different rules may. A
-    null or empty text has none. Repeated rows are searched each on their own. Other columns are
-    ignored.
+    null or empty text has none. Repeated rows, and rows without id, are searched each on their own.
+    Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     queries = {rule.kind: trigram_query(rule.pattern) for rule in rules}
@@ -134,8 +134,9 @@ def secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc
             if queries[rule.kind]:
                 own = _candidates(postings, queries[rule.kind]).select("id", F.lit(rule.kind).alias("kind"))
                 worth = own if worth is None else worth.union(own)
-        by_id = stored(worth.groupBy("id").agg(F.collect_set("kind").alias("kinds")), "secret-candidates")
-        searched = texts.join(by_id.hint("shuffle_hash") if by_id.count() > _BROADCAST_ROWS else F.broadcast(by_id), "id", "left")
+        by_id = stored(worth.groupBy(F.col("id").alias("candidate")).agg(F.collect_set("kind").alias("kinds")), "secret-candidates")
+        same = texts["id"].eqNullSafe(by_id["candidate"])
+        searched = texts.join(by_id.hint("shuffle_hash") if by_id.count() > _BROADCAST_ROWS else F.broadcast(by_id), same, "left")
     found = []
     for rule in rules:
         worth_it = F.array_contains("kinds", rule.kind) if queries[rule.kind] else F.col("text").rlike(rule.pattern)
