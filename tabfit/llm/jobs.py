@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.llm import kd_search, prefix_bpe, secret_index, simhash_groups, token_store, toxic_spans, url_model, warc_archive, winnowing
+from tabfit.llm import kd_search, license_join, prefix_bpe, secret_index, simhash_groups, token_store, toxic_spans, url_model, warc_archive, winnowing
 from tabfit.session import new_work_dir
 
 #: Hosts and paths that are accepted or rejected outright.
@@ -85,3 +85,15 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str, vocabulary_file: str
     decoded = prefix_bpe.decode(prefix_bpe.encode(docs, vocabulary).drop("text"), vocabulary)
     n_tokens = (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens")
     return decoded.select("doc_id", n_tokens, F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that each document names or carries the notice of."""
+    found = license_join.licenses(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    places = F.aggregate("phrases", F.lit(0).cast("bigint"), lambda n, p: n + p["places"])
+    first, last = F.array_min(F.transform("phrases", lambda p: p["first"])), F.array_max(F.transform("phrases", lambda p: p["last"]))
+    named = F.array_sort(F.array_distinct(F.transform("phrases", lambda p: p["label"])))
+    return found.select(
+        "doc_id", "n_words", places.alias("n_base"), first.alias("first_word"), last.alias("last_word"),
+        F.array_join(named, ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
+    )
