@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.llm import kd_search, license_join, prefix_bpe, secret_index, simhash_groups, token_store, toxic_spans, url_model, warc_archive, winnowing
+from tabfit.llm import kd_search, license_join, phrase_mining, prefix_bpe, secret_index, simhash_groups, token_store, toxic_spans, url_model, warc_archive, winnowing
 from tabfit.session import new_work_dir
 
 #: Hosts and paths that are accepted or rejected outright.
@@ -97,3 +97,8 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", places.alias("n_base"), first.alias("first_word"), last.alias("last_word"),
         F.array_join(named, ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
     )
+
+
+def phrase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 most remarkable phrases of two or three words in each language."""
+    return phrase_mining.collocations(spark.read.parquet(f"{data_dir}/documents.parquet"), most_words=3, least=10, cover=50, top=2000)
