@@ -163,21 +163,22 @@ def _shown(phrase: memoryview | np.ndarray) -> str:
     return b" ".join(bytes(phrase).lower().split()).decode()
 
 
-def _recounted(collided: DataFrame, docs: DataFrame, most_words: int) -> DataFrame:
-    """Counts by text of all phrases with the given fingerprints.
+def _recounted(collided: DataFrame, docs: DataFrame) -> DataFrame:
+    """Counts by text of all phrases with the given fingerprints and lengths.
 
     Of n different phrases, about n * n / 2^65 pairs share a fingerprint, so the list is short.
     """
-    wanted = docs.sparkSession.sparkContext.broadcast(np.array([r["print"] for r in collided.select("print").distinct().collect()], np.int64).view(np.uint64))
+    by_length = collided.groupBy("words").agg(F.collect_set("print").alias("prints")).collect()
+    wanted = docs.sparkSession.sparkContext.broadcast({r["words"]: np.array(r["prints"], np.int64).view(np.uint64) for r in by_length})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             languages = batch.column(1).to_numpy().view(np.uint64)
             for a, b, data, offsets in text_blocks(batch, 0):
                 words, found = _words(data, offsets), Counter()
-                for n in range(1, min(most_words, len(words.starts)) + 1):
-                    at, first, _ = _phrases(words, n, languages[a:b], None)
-                    for i in at[np.isin(first, wanted.value)]:
+                for n, shared in wanted.value.items():
+                    at, first, _ = _phrases(words, n, languages[a:b], None) if len(words.starts) >= n else (np.empty(0, int),) * 3
+                    for i in at[np.isin(first, shared)]:
                         phrase = _shown(data[words.starts[i] : words.ends[i + n - 1]])
                         found[batch.column(2)[a + int(words.text[i])].as_py(), phrase, n] += 1
                 keys = list(zip(*found, strict=True)) if found else [[], [], []]
@@ -208,7 +209,7 @@ def frequent_phrases(docs: DataFrame, most_words: int = 3, least: int = 10, text
     shared = (F.col("low") != F.col("high")) & (F.col("words") > 0)
     texts = _read(found.where(~shared), own)
     if not found.where(shared).isEmpty():
-        texts = texts.union(_recounted(found.where(shared), own, most_words).where(F.col("count") >= least))
+        texts = texts.union(_recounted(found.where(shared), own).where(F.col("count") >= least))
     return stored(texts, "frequent-phrases")
 
 
