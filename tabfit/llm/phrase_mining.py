@@ -99,7 +99,7 @@ def _phrases(words: _Words, n: int, languages: np.ndarray, frequent: np.ndarray
         slot = fingerprint(np.arange(len(words.starts) - n + 2), n - 1) % np.uint64(FILTER_BITS)
         may = (frequent[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
         at = at[may[at] & may[at + 1]]
-    return at, fingerprint(at, n), prints(words.hashes[1], at, at + n, _BASES[1])
+    return at, fingerprint(at, n), prints(words.hashes[1], at, at + n, _BASES[1]) ^ language[at]
 
 
 def _counted(docs: DataFrame, lengths: tuple[int, ...], frequent=None) -> DataFrame:
