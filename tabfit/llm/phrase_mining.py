@@ -3,8 +3,8 @@
 Fingerprints are prefix polynomials over a text's bytes for words, and over the words for phrases.
 A shuffle adds up how often each fingerprint occurs and keeps a pointer to one occurrence. A phrase
 can't be more frequent than its parts, so longer phrases are counted only where both parts that are a
-word shorter may be frequent; a bitmap of fixed size says so, and can only let too many through. The
-text of frequent phrases alone is then read at their pointers. A second fingerprint of each occurrence
+word shorter may be frequent; a bitmap of fixed size says so, and can only let too many through. Bare
+counts come first, so that pointers are shuffled for frequent phrases alone, whose text is then read there. A second fingerprint of each occurrence
 shows where different phrases share the first one; those are counted again by their text.
 """
 
@@ -27,13 +27,16 @@ from tabfit.llm.staging import stored
 #: Bits of the bitmap of frequent fingerprints (8 MB), sent to every task.
 FILTER_BITS = 1 << 26
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
-_BLOCK = 1 << 20
+#: Bytes of text worked on at a time, and the part of them that a polynomial spans.
+_TEXT, _BLOCK = 2 << 20, 1 << 20
 #: 0: part of a word, 1: between words, 2: between pieces.
 _KIND = np.zeros(256, np.uint8)
 _KIND[list(b" \t")] = 1
 _KIND[list(b".,;:!?\n\x0b\x0c\r")] = 2
 #: Words longer than this get a second fingerprint that isn't a polynomial.
 _LONG = 255
+_BYTE = LOWER.astype(np.uint64) + np.uint64(1)
+_TABLES = _BYTE, mixed(_BYTE)
 _PRINTS = "print long, low long, high long, count long, row long, at int, size int"
 
 
@@ -42,16 +45,17 @@ def _powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     return powers(base, size), powers(pow(base, -1, 1 << 64), size)
 
 
-def prints(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
-    """Fingerprint of ``values[start:end]`` for each span; spans are in order."""
+def prints(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int, table: np.ndarray | None = None) -> np.ndarray:
+    """Fingerprint of ``values[start:end]``, looked up in ``table`` if given, for each span; spans are in order."""
     out = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):
         to = max(at + 1, int(np.searchsorted(ends, starts[at] + _BLOCK, "right")))
         low, high = int(starts[at]), int(ends[to - 1])
-        up, down = _powers(base, 1 << max(_BLOCK.bit_length(), (high - low).bit_length()))
+        up, down = _powers(base, max(_BLOCK, 1 << (high - low).bit_length()))
+        own = values[low:high] if table is None else table[values[low:high]]
         sums = np.zeros(high - low + 1, np.uint64)
-        np.cumsum(values[low:high] * up[: high - low], out=sums[1:])
+        np.cumsum(own * up[: high - low], out=sums[1:])
         out[at:to] = mixed((sums[ends[at:to] - low] - sums[starts[at:to] - low]) * down[starts[at:to] - low])
         at = to
     return out
@@ -78,16 +82,24 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> _Words:
     ends = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1
     text = np.searchsorted(offsets, starts, "right") - 1
     piece = np.cumsum(kind == 2)[starts] + text if len(starts) else text
-    low = LOWER[data]
-    first = prints(low.astype(np.uint64) + np.uint64(1), starts, ends, _BASES[0])
-    second = prints(mixed(low.astype(np.uint64) + np.uint64(1)), starts, ends, _BASES[1])
+    first, second = (prints(data, starts, ends, base, table) for base, table in zip(_BASES, _TABLES, strict=True))
     for i in np.flatnonzero(ends - starts > _LONG):
-        second[i] = xxhash.xxh3_64_intdigest(low[starts[i] : ends[i]].tobytes())
+        second[i] = xxhash.xxh3_64_intdigest(LOWER[data[starts[i] : ends[i]]].tobytes())
     return _Words(starts, ends, piece, text, (first, second))
 
 
-def _phrases(words: _Words, n: int, languages: np.ndarray, frequent: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word and both fingerprints of each phrase of ``n`` words; with n = 0 every word holds an empty one."""
+def _held(bitmap: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+    slot = fingerprints % np.uint64(FILTER_BITS)
+    return (bitmap[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _phrases(words: _Words, n: int, languages: np.ndarray, parts: np.ndarray | None, only: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word and both fingerprints of each phrase of ``n`` words; with n = 0 every word holds an empty one.
+
+    ``parts`` and ``only``, if given, are bitmaps that must hold the phrase's two parts of n - 1 words and itself.
+    """
+    if len(words.starts) < max(1, n):
+        return (np.empty(0, np.int64),) * 3
     at = np.arange(len(words.starts) - max(0, n - 1))
     at = at[words.piece[at] == words.piece[at + max(0, n - 1)]]
     language = languages[words.text]
@@ -95,24 +107,40 @@ def _phrases(words: _Words, n: int, languages: np.ndarray, frequent: np.ndarray
     def fingerprint(at: np.ndarray, n: int) -> np.ndarray:
         return mixed(prints(words.hashes[0], at, at + n, _BASES[0]) ^ language[at])
 
-    if frequent is not None:
-        slot = fingerprint(np.arange(len(words.starts) - n + 2), n - 1) % np.uint64(FILTER_BITS)
-        may = (frequent[(slot >> np.uint64(3)).astype(np.int64)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+    if parts is not None:
+        may = _held(parts, fingerprint(np.arange(len(words.starts) - n + 2), n - 1))
         at = at[may[at] & may[at + 1]]
-    return at, fingerprint(at, n), prints(words.hashes[1], at, at + n, _BASES[1]) ^ language[at]
+    first = fingerprint(at, n)
+    if only is not None:
+        kept = _held(only, first)
+        at, first = at[kept], first[kept]
+    return at, first, prints(words.hashes[1], at, at + n, _BASES[1]) ^ language[at]
+
+
+def _counted(docs: DataFrame, n: int, parts) -> DataFrame:
+    """How often each fingerprint of ``n`` words occurs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            languages = batch.column(1).to_numpy().view(np.uint64)
+            for a, b, data, offsets in text_blocks(batch, 0, _TEXT):
+                found, count = np.unique(_phrases(_words(data, offsets), n, languages[a:b], parts.value)[1], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.uint64).view(np.int64)), pa.array(count.astype(np.int64))], names=["print", "count"])
+
+    found = docs.select("text", F.xxhash64("lang").alias("language")).mapInArrow(run, "print long, count long")
+    return found.groupBy("print").agg(F.sum("count").alias("count"))
 
 
-def _counted(docs: DataFrame, lengths: tuple[int, ...], frequent=None) -> DataFrame:
+def _located(docs: DataFrame, lengths: tuple[int, ...], only=None) -> DataFrame:
     """How often each phrase fingerprint occurs, the least and greatest second one, and one occurrence."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = None if frequent is None else frequent.value
         for batch in batches:
             rows, languages = batch.column(1).to_numpy(), batch.column(2).to_numpy().view(np.uint64)
-            for a, b, data, offsets in text_blocks(batch, 0):
+            for a, b, data, offsets in text_blocks(batch, 0, _TEXT):
                 words = _words(data, offsets)
                 for n in lengths:
-                    at, first, second = _phrases(words, n, languages[a:b], known) if len(words.starts) >= max(1, n) else (np.empty(0, int),) * 3
+                    at, first, second = _phrases(words, n, languages[a:b], None, only and only.value)
                     if not len(at):
                         continue
                     order = np.argsort(first, kind="stable")
@@ -174,10 +202,10 @@ def _recounted(collided: DataFrame, docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             languages = batch.column(1).to_numpy().view(np.uint64)
-            for a, b, data, offsets in text_blocks(batch, 0):
+            for a, b, data, offsets in text_blocks(batch, 0, _TEXT):
                 words, found = _words(data, offsets), Counter()
                 for n, shared in wanted.value.items():
-                    at, first, _ = _phrases(words, n, languages[a:b], None) if len(words.starts) >= n else (np.empty(0, int),) * 3
+                    at, first, _ = _phrases(words, n, languages[a:b], None)
                     for i in at[np.isin(first, shared)]:
                         phrase = _shown(data[words.starts[i] : words.ends[i + n - 1]])
                         found[batch.column(2)[a + int(words.text[i])].as_py(), phrase, n] += 1
@@ -199,13 +227,13 @@ def frequent_phrases(docs: DataFrame, most_words: int = 3, least: int = 10, text
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang")
     own = docs.select(lang, F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row"))
     own = stored(own, "phrase-texts")
-    found, frequent = None, None
-    for n in range(1, most_words + 1):
-        counted = _counted(own, (0, 1) if n == 1 else (n,), frequent)
-        here = stored(counted.where((F.col("count") >= least) | (F.col("size") == 0)).withColumn("words", F.when(F.col("size") > 0, n).otherwise(0)), "phrase-prints")
-        if n < most_words:
-            frequent = docs.sparkSession.sparkContext.broadcast(_bitmap(here.where("words > 0")))
-        found = here if found is None else found.union(here)
+    often = (F.col("count") >= least) | (F.col("size") == 0)
+    found = stored(_located(own, (0, 1)).where(often).withColumn("words", F.when(F.col("size") > 0, 1).otherwise(0)), "phrase-prints")
+    send = docs.sparkSession.sparkContext.broadcast
+    parts = send(_bitmap(found.where("words = 1")))
+    for n in range(2, most_words + 1):
+        parts = send(_bitmap(_counted(own, n, parts).where(F.col("count") >= least)))
+        found = found.union(stored(_located(own, (n,), parts).where(often).withColumn("words", F.lit(n)), "phrase-prints"))
     shared = (F.col("low") != F.col("high")) & (F.col("words") > 0)
     texts = _read(found.where(~shared), own)
     if not found.where(shared).isEmpty():
