@@ -11,7 +11,7 @@ from tabfit.plans.catalogue_model import CatalogueModel, scaling
 from tabfit.plans.upload_jobs import caller_key, detail_export
 from tabfit.session import new_work_dir
 from tabfit.sources.tables import INBOX_FILES, LANDINGS, read_table
-from tabfit.streaming import jobs
+from tabfit.streaming import exact_lines, jobs
 
 
 def streaming_clean_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +66,21 @@ def streaming_catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.view()
 
 
+def streaming_dedup_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving catalogue rows, each once, however often and however late an ingest retry repeats it."""
+    work = new_work_dir(spark, "stream_dedup")
+    exact_lines.drop_retries(jobs.table_stream(spark, data_dir, "landings", LANDINGS), f"{work}/store", f"{work}/checkpoint")
+    return exact_lines.kept_rows(spark, f"{work}/store")
+
+
+def streaming_completion_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each upload had received all the rows it declared, published as the rows stream in."""
+    work = new_work_dir(spark, "stream_notices")
+    uploads = read_table(spark, data_dir, "uploads")
+    exact_lines.completion_notices(jobs.table_stream(spark, data_dir, "landings", LANDINGS), uploads, f"{work}/store", f"{work}/checkpoint")
+    return exact_lines.published_notices(spark, f"{work}/store", uploads)
+
+
 def process_on_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the per-file detail export for each file as it arrives in the landing folder."""
     work = new_work_dir(spark, "on_arrival")
@@ -97,5 +112,7 @@ __all__ = [
     "streaming_model_update",
     "streaming_scoring",
     "streaming_catalog_merge",
+    "streaming_dedup_landings",
+    "streaming_completion_notices",
     "process_on_arrival",
 ]
