@@ -131,8 +131,8 @@ def upload_outcome_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def _scored_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(test rows of successful files with prediction columns, outcome per file)."""
+def scored_files(files: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(test rows of successful files with prediction columns, outcome per file, labelled rows)."""
     outcome, labelled, fits = file_outcomes(files)
     ok = fits.where(F.col("status") == "ok").select(
         "upload_id", F.col("intercept").alias("b_intercept"),
@@ -177,7 +177,7 @@ def archive_inputs(files: DataFrame, key: DataFrame, path: str) -> DataFrame:
 def report_export(files: DataFrame, key: DataFrame, store: str) -> DataFrame:
     """Per file: own fit, five-column clipped report written as CSV; inputs archived encrypted;
     failed files recorded with their reason. Returns the report rows."""
-    scored, outcome, _ = _scored_files(files)
+    scored, outcome, _ = scored_files(files)
     report = scored.select(*REPORT_COLUMNS)
     write_partitioned_csv(report, f"{store}/results")
     outcome.where(F.col("status") == "failed").write.mode("overwrite").parquet(f"{store}/failures")
@@ -229,7 +229,7 @@ def detail_rows(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     ``features`` are scaled by the mean and sample deviation over all clean rows of the file.
     """
-    scored, outcome, labelled = _scored_files(files)
+    scored, outcome, labelled = scored_files(files)
     stats = labelled.where("_clean").groupBy("upload_id").agg(
         *[F.avg(f).alias(f"mu_{f}") for f in FEATURES], *[F.stddev_samp(f).alias(f"sd_{f}") for f in FEATURES]
     )

@@ -6,44 +6,44 @@ read in parallel) and takes empty files -- which that source skips -- from the f
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _empty_files(spark: SparkSession, folder: str) -> list[tuple[str, int]]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(conf)
-    it = fs.listFiles(root, True)
-    out = []
-    while it.hasNext():
-        st = it.next()
-        if st.getLen() == 0:
-            out.append((st.getPath().toString(), st.getModificationTime()))
-    return out
+def _qualified(spark: SparkSession, folder: str):
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs, fs.makeQualified(root)
+
+
+def relative_path(spark: SparkSession, folder: str) -> Column:
+    """The column ``path`` of a file below ``folder``, without the folder."""
+    prefix = _qualified(spark, folder)[1].toString().rstrip("/") + "/"
+    return F.expr(f"substring(path, {len(prefix) + 1})")
+
+
+def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+    """path and modified_at of the files under ``folder`` that hold nothing."""
+    fs, root = _qualified(spark, folder)
+    files, found = fs.listFiles(root, True), []
+    while files.hasNext():
+        status = files.next()
+        if status.getLen() == 0:
+            found.append((status.getPath().toString(), status.getModificationTime()))
+    return spark.createDataFrame(found, "path string, millis bigint").select("path", F.timestamp_millis("millis").alias("modified_at"))
 
 
 def scan_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under ``folder``: full path, path relative to the folder, length, md5, modified time."""
-    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    prefix = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toString().rstrip("/") + "/"
     full = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(folder)
         .select("path", "length", F.md5("content").alias("md5"), F.col("modificationTime").alias("modified_at"))
     )
-    empty = spark.createDataFrame(_empty_files(spark, folder), "path string, millis bigint").select(
-        "path", F.lit(0).cast("bigint").alias("length"), F.md5(F.lit(bytearray())).alias("md5"),
-        F.timestamp_millis("millis").alias("modified_at"),
-    )
+    empty = empty_files(spark, folder).select("path", F.lit(0).cast("bigint").alias("length"), F.md5(F.lit(bytearray())).alias("md5"), "modified_at")
     files = full.unionByName(empty)
-    return files.select(
-        F.col("path").alias("full_path"),
-        F.expr(f"substring(path, {len(prefix) + 1})").alias("path"),
-        "length", "md5", "modified_at",
-    )
+    return files.select(F.col("path").alias("full_path"), relative_path(spark, folder).alias("path"), "length", "md5", "modified_at")
 
 
 def read_catalogue_csv(spark: SparkSession, path: str) -> DataFrame:
