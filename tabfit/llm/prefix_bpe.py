@@ -21,6 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tabfit.llm.recent import Recent
 from tabfit.session import ship_package
 
 #: How a text is cut into pieces, which are encoded separately.
@@ -28,7 +29,7 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 #: A single space between two visible characters always begins a piece.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 _UNEVEN = re.compile(r"\s | \s|\A | \Z")
-#: Encoded segments remembered by a worker (about 130 MB); the memory is then emptied and refilled.
+#: Encoded segments remembered by a worker (about 130 MB).
 REMEMBERED = 600_000
 #: Pieces that begin with the same bytes share the prefix table of so many of them.
 HEAD = 6
@@ -52,6 +53,8 @@ class Vocabulary:
         self.longest = max(map(len, self.ranks))
         self._kept: dict[tuple[bytes, bytes], bool] = {}
         self._heads: dict[bytes, list[bytes]] = {}
+        self._merged_from: dict[bytes, tuple[bytes, bytes] | None] = {}
+        self._edges: dict[tuple[bytes, int], list[tuple[bytes, float]] | None] = {}
 
     def __reduce__(self):
         return Vocabulary, (self.lines,)
@@ -60,25 +63,72 @@ class Vocabulary:
     def pieces(self) -> regex.Pattern:
         return regex.compile(PIECES)
 
-    def merged(self, data: bytes) -> list[bytes]:
-        """BPE by its definition: merge the adjacent pair of lowest rank until none is left."""
+    def merged(self, data: bytes, until: int = 1) -> list[bytes]:
+        """BPE by its definition: merge the adjacent pair of lowest rank until none is left, or ``until`` parts are."""
         parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+        while len(parts) > until:
             rank, i = min((self.ranks.get(a + b, len(self.ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
             if rank == len(self.ranks):
                 break
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
+    @cached_property
+    def ordered(self) -> bool:
+        """Whether every token has a higher rank than the two it is merged from, as in trained vocabularies."""
+        return all(len(t) == 1 or self._halves(t) is None or max(map(self.ranks.__getitem__, self._halves(t))) < rank for t, rank in self.ranks.items())
+
+    def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
+        """The two tokens that BPE merges into ``token`` last, or None if it never forms it."""
+        if token not in self._merged_from:
+            parts = self.merged(token, until=2)
+            self._merged_from[token] = (parts[0], parts[1]) if len(parts) == 2 and parts[0] + parts[1] in self.ranks else None
+        return self._merged_from[token]
+
+    def _edge(self, token: bytes, side: int) -> list[tuple[bytes, float]] | None:
+        """Tokens at one end of ``token`` while it forms, each with the rank of the merge that ends it."""
+        if (token, side) not in self._edges:
+            chain, now, ends = [], token, float("inf")
+            while now is not None:
+                chain.append((now, ends))
+                ends, halves = self.ranks[now], self._halves(now) if len(now) > 1 else None
+                if halves is None and len(now) > 1:
+                    chain = None
+                    break
+                now = halves and halves[side]
+            self._edges[token, side] = chain and chain[::-1]
+        return self._edges[token, side]
+
     def keeps(self, left: bytes, right: bytes) -> bool:
         """Whether BPE leaves these neighbours as they are (``left`` may be empty)."""
         known = self._kept.get((left, right))
         if known is None:
             if len(self._kept) > 1_000_000:
                 self._kept.clear()
-            known = self._kept[left, right] = self.merged(left + right) == [left, right][not left :]
+            known = self._kept[left, right] = self._apart(left, right)
         return known
 
+    def _apart(self, left: bytes, right: bytes) -> bool:
+        """Follow the two tokens that meet at the border while both sides form.
+
+        Merges happen in order of rank, the leftmost of equals first. The sides stay apart unless the pair
+        at the border has its turn before either of its tokens is merged away from it.
+        """
+        if not self.ordered or not left:
+            return self.merged(left + right) == [left, right][not left :]
+        before, after = self._edge(left, 1), self._edge(right, 0)
+        if before is None or after is None:
+            return False
+        i = j = 0
+        while True:
+            (a, a_ends), (b, b_ends) = before[i], after[j]
+            rank = self.ranks.get(a + b)
+            if rank is not None and rank < a_ends and rank <= b_ends:
+                return False
+            if a_ends == b_ends == float("inf"):
+                return True
+            i, j = (i + 1, j) if a_ends <= b_ends else (i, j + 1)
+
     def extend(self, data: bytes, last: list[bytes]) -> list[bytes]:
         """``last`` holds the last token of each prefix of ``data`` known so far, from the empty one on."""
         for end in range(len(last), len(data) + 1):
@@ -153,20 +203,15 @@ class EditedText:
         return [i for states in self.states for data, last in states for i in self.vocabulary.walk(data, last)]
 
 
-class _Memory(dict):
-    """Segment to its ids as little-endian unsigned 32-bit integers, encoded when first asked for."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self.vocabulary = vocabulary
-
-    def __missing__(self, segment: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[segment] = ids = np.array(self.vocabulary.encode(segment), "<u4").tobytes()
-        return ids
+_MEMORIES: dict[int, Recent] = {}
 
 
-_MEMORIES: dict[int, _Memory] = {}
+def _memory(vocabulary: Vocabulary) -> Recent:
+    """Segment to its ids as little-endian unsigned 32-bit integers, shared by the tasks of a worker."""
+    key = hash(vocabulary.lines)
+    if key not in _MEMORIES:
+        _MEMORIES[key] = Recent(lambda new: [np.array(vocabulary.encode(segment), "<u4").tobytes() for segment in new], REMEMBERED)
+    return _MEMORIES[key]
 
 
 def read_vocabulary(path: str) -> Vocabulary:
@@ -186,11 +231,13 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = _MEMORIES.setdefault(hash(sent.value.lines), _Memory(sent.value))
+        memory = _memory(sent.value)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = batch.slice(at, 500)
-                ids = [b"".join(map(memory.__getitem__, segments(text))) if text else b"" for text in rows.column(column).to_pylist()]
+                cut = [segments(text) if text else [] for text in rows.column(column).to_pylist()]
+                known = memory.holding(set().union(*cut))
+                ids = [b"".join(map(known.__getitem__, parts)) for parts in cut]
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(ids, pa.binary())], names=[*rows.schema.names, ids_col])
 
     return own.mapInArrow(run, T.StructType([*own.schema.fields, T.StructField(ids_col, T.BinaryType())]))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tabfit.llm.recent import Recent
 from tabfit.llm.staging import stored
 from tabfit.session import ship_package
 
@@ -30,9 +31,10 @@ from tabfit.session import ship_package
 SAMPLE, SAMPLE_CHARS, DICTIONARY_BYTES = 1000, 20_000, 64 << 10
 #: Documents in a shard (one after the other in id order), and the most bytes and documents in a segment.
 SHARD, SEGMENT_BYTES, SEGMENT_DOCS = 4000, 4 << 20, 1000
-#: Encoded pieces remembered by a worker (about 100 MB); the memory is then emptied and refilled.
-REMEMBERED = 500_000
+#: Encoded chunks, and encoded pieces of them, remembered by a worker (about 150 MB).
+CHUNKS, PIECES = 200_000, 600_000
 END = "</w>"
+_MARKS = frozenset(".,;:!?")
 SEGMENT = "shard int, dictionary string, doc_ids array<bigint>, starts array<bigint>, sizes array<bigint>, offsets array<bigint>, frames binary"
 
 
@@ -40,8 +42,9 @@ class _Encoder:
     """Ids of texts as little-endian 32-bit integers.
 
     The vocabulary lower-cases a text, cuts it into pieces by a pattern and encodes each on its own.
-    So pieces are remembered, and new ones are handed to the library many at a time, joined by
-    spaces: a token that ends in END is the last of its piece.
+    No piece holds a space, so what stands between spaces is remembered as a whole, and so are its
+    pieces. New pieces are handed to the library many at a time, joined by spaces: a token that
+    ends in END is the last of its piece.
     """
 
     def __init__(self, definition: str) -> None:
@@ -54,21 +57,35 @@ class _Encoder:
         steps = (json.loads(definition)["pre_tokenizer"] or {}).get("pretokenizers", [])
         patterns = [s["pattern"]["Regex"] for s in steps if s["type"] == "Split" and s["invert"]]
         self.pattern = regex.compile(patterns[0]) if patterns and self.closes.any() else None
-        self.pieces: dict[str, bytes] = {}
+        self.words = self.pattern is not None and r"[\p{L}]+" in patterns[0] and self.pattern.findall("it. \u00e9t\u00e9,") == ["it", ".", "\u00e9t\u00e9", ","]
+        self.pieces, self.chunks = Recent(self._encoded, PIECES), Recent(self._joined, CHUNKS)
 
     def encode(self, texts: list[str], end: bytes) -> list[bytes]:
-        if len(self.pieces) > REMEMBERED:
-            self.pieces.clear()
-        cut = [self.pattern.findall(text.lower()) if self.pattern and _plain(text) else None for text in texts]
-        self._learn(list(set().union(*filter(None, cut)).difference(self.pieces)))
-        whole = iter(self.tokenizer.encode_batch_fast([t for t, pieces in zip(texts, cut, strict=True) if pieces is None], add_special_tokens=False))
-        return [(np.array(next(whole).ids, "<u4").tobytes() if pieces is None else b"".join(map(self.pieces.__getitem__, pieces))) + end for pieces in cut]
-
-    def _learn(self, new: list[str]) -> None:
-        ids = np.array(self.tokenizer.encode(" ".join(new), add_special_tokens=False).ids, "<u4")
-        ends = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist() if new else []
+        cut = [text.lower().split(" ") if self.pattern and _plain(text) else None for text in texts]
+        ids = self.chunks.holding(set().union(*filter(None, cut)))
+        whole = iter(self.tokenizer.encode_batch_fast([t for t, chunks in zip(texts, cut, strict=True) if chunks is None], add_special_tokens=False))
+        return [(np.array(next(whole).ids, "<u4").tobytes() if chunks is None else b"".join(map(ids.__getitem__, chunks))) + end for chunks in cut]
+
+    def _joined(self, chunks: list[str]) -> list[bytes]:
+        cut = list(map(self._cut, chunks))
+        ids = self.pieces.holding(set().union(*cut))
+        return [ids[pieces[0]] if len(pieces) == 1 else b"".join(map(ids.__getitem__, pieces)) for pieces in cut]
+
+    def _cut(self, chunk: str) -> list[str]:
+        """Pieces of a chunk; a word is one, and a mark after it another."""
+        if self.words and chunk.isalpha():
+            return [chunk]
+        if self.words and chunk[-1:] in _MARKS and chunk[:-1].isalpha():
+            return [chunk[:-1], chunk[-1]]
+        return self.pattern.findall(chunk)
+
+    def _encoded(self, pieces: list[str]) -> list[bytes]:
+        if not pieces:
+            return []
+        ids = np.array(self.tokenizer.encode(" ".join(pieces), add_special_tokens=False).ids, "<u4")
+        ends = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
         data = ids.tobytes()
-        self.pieces.update((p, data[a:b]) for p, a, b in zip(new, [0, *ends], ends, strict=False))
+        return [data[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
 
 def _plain(text: str) -> bool:
