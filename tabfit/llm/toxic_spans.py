@@ -24,7 +24,8 @@ from tabfit.llm.byte_words import Words, text_blocks, words_of
 from tabfit.session import ship_package
 
 #: The field is fitted on at most this many labelled texts of each class, picked by a hash of the
-#: id, and on none of more characters than SAMPLE_CHARS. Scoring reads every text whole.
+#: id. Of texts with more than SAMPLE_CHARS characters only that many from the start are learned from, and
+#: only if shorter texts don't cover both classes. Scoring reads every text whole.
 SAMPLE_PER_CLASS, SAMPLE_CHARS = 2000, 20_000
 SLOTS = 1 << 18
 PARTS = (("first", 2), ("first", 3), ("first", 4), ("first", 5), ("first", 6), ("last", 3), ("last", 4))
@@ -46,6 +47,7 @@ class Field:
     enter: float
     stay: float
     scale: np.ndarray
+    learned: bool = True
 
 
 def _features(words: Words) -> np.ndarray:
@@ -101,6 +103,14 @@ def marginals(score: np.ndarray, begin: np.ndarray, enter: float, stay: float) -
     return total / (1 + total), float(entries), float((keep * a * b / every).sum())
 
 
+def _total(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Sum of each word's weights, one feature at a time to hold a single column."""
+    total = np.zeros(len(features))
+    for column in features.T:
+        total += weights[column]
+    return total
+
+
 def _fit_words(features: np.ndarray, begin: np.ndarray, toxic: np.ndarray, rounds: int = 20) -> tuple[np.ndarray, float, float]:
     """Maximum likelihood with an L2 penalty, by full-batch steps with momentum, scaled per weight."""
     start = np.zeros(len(toxic), bool)
@@ -112,8 +122,10 @@ def _fit_words(features: np.ndarray, begin: np.ndarray, toxic: np.ndarray, round
     now = np.append(np.zeros(SLOTS), [np.log(share / (1 - share)), 0.0])
     pull, power = np.zeros(SLOTS + 2), np.zeros(SLOTS + 2)
     for step in range(1, rounds + 1):
-        p, entries, stays = marginals(now[features].sum(axis=1), begin, *now[SLOTS:])
-        slope = np.bincount(features.ravel(), np.repeat(p - toxic, features.shape[1]), SLOTS + 2)
+        p, entries, stays = marginals(_total(now, features), begin, *now[SLOTS:])
+        slope = np.zeros(SLOTS + 2)
+        for column in features.T:
+            slope += np.bincount(column, p - toxic, SLOTS + 2)
         slope[SLOTS:] = entries - seen[0], stays - seen[1]
         slope += 0.5 * now
         slope[0] = 0
@@ -166,22 +178,23 @@ def _fit_texts(x: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> np.ndarr
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Field:
     """Learn from ``labels`` (id, 0 or 1; null labels don't count) joined to a sample of ``docs``.
 
-    With no labelled text of one of the classes nothing can be told apart: every text then gets
-    the score of the share of toxic labels.
+    With no labelled text of one of the classes nothing can be told apart: the field then isn't ``learned``,
+    and every text gets the score of the share of toxic labels.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("toxic"))
     share = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     picked = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_PER_CLASS) for c in (0, 1)]
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") <= SAMPLE_CHARS)
-    sample = texts.join(F.broadcast(picked[0].union(picked[1])), "id").select("text", "toxic", (F.xxhash64("id") % 4 == 0).alias("judge"))
+    texts = docs.select(F.col(id_col).alias("id"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text"), (F.length(text_col) <= SAMPLE_CHARS).alias("whole")).where("text IS NOT NULL")
+    sample = texts.join(F.broadcast(picked[0].union(picked[1])), "id").select("text", "whole", "toxic", (F.xxhash64("id") % 4 == 0).alias("judge"))
     batch = sample.toArrow().combine_chunks()
     toxic = np.asarray(batch["toxic"].to_pylist(), int) == 1
-    judge = np.asarray(batch["judge"].to_pylist(), bool)
+    judge, whole = (np.asarray(batch[c].to_pylist(), bool) for c in ("judge", "whole"))
     prior = (share.get(1, 0) + 0.5) / (sum(share.values()) + 1)
-    unknown = Field(np.zeros(SLOTS, np.float32), -9.0, 0.0, np.array([np.log(prior / (1 - prior)), 0, 0]))
-    parts = [_part(batch["text"], toxic, rows) for rows in (~judge, judge)]
-    if any(y.all() or not y.any() for *_, y in parts):
+    unknown = Field(np.zeros(SLOTS, np.float32), -9.0, 0.0, np.array([np.log(prior / (1 - prior)), 0, 0]), learned=False)
+    groups = next((g for g in ([~judge & whole, judge & whole], [~judge, judge]) if all(0 < toxic[rows].sum() < rows.sum() for rows in g)), None)
+    if groups is None:
         return unknown
+    parts = [_part(batch["text"], toxic, rows) for rows in groups]
     features, begin, first, y = parts[0]
     text_of = np.repeat(np.arange(len(y)), np.diff(first))
     evidence = _evidence(features, text_of, y)
@@ -189,7 +202,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     marked[_worst(evidence, first)] = True
     weights, enter, stay = _fit_words(features, begin, marked & y[text_of])
     features, begin, first, y = parts[1]
-    p = marginals(weights[features].sum(axis=1), begin, enter, stay)[0]
+    p = marginals(_total(weights, features), begin, enter, stay)[0]
     weight = np.where(y, prior / y.mean(), (1 - prior) / (1 - y.mean()))
     return Field(weights.astype(np.float32), enter, stay, _fit_texts(_summary(p, first), y, weight))
 

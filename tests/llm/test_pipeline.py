@@ -46,3 +46,27 @@ def test_decisions_hold_for_rows_whose_ids_are_missing_or_shared(spark, tmp_path
     masked = secret.replace("token=abcdef123", "[SECRET]")
     got = kept(corpus_pipeline.mask_secrets, [(None, secret), (9, secret), (9, plain), (None, a)])
     assert got == sorted([(None, masked, len(masked)), (9, masked, len(masked)), (9, plain, 5), (None, a, 5)], key=str)
+
+
+def test_nothing_goes_without_a_model_and_other_columns_stay(spark, tmp_path):
+    """Labels of a single class teach nothing; empty tables and columns named like the stages' own are no trouble."""
+    spark.createDataFrame([(i, 1, 1) for i in range(6)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, "seven words that are not in there")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    schema = "doc_id long, text string, n_chars long, row string, toxicity string, toxic_spans string, secret_row int"
+    rows = [(i, f"document {i} about {i * 7} and {i * i + 5} others", 1, "a", "b", "c", i) for i in range(20)]
+    docs = spark.createDataFrame(rows, schema)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, str(tmp_path))
+        assert out.columns == docs.columns and sorted(map(tuple, out.collect())) == rows
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+
+
+def test_long_texts_are_learned_from_if_there_are_no_others(spark):
+    from tabfit.llm import toxic_spans
+
+    texts = [(i, ("grblx " if i % 2 else "") + f"word{i % 7} plain " * 2000) for i in range(60)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    field = toxic_spans.fit(docs, spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, toxic int"))
+    assert field.learned
+    score = {r.doc_id: r.score for r in toxic_spans.tag(docs, field).collect()}
+    assert min(score[i] for i in range(1, 60, 2)) > 0.5 > max(score[i] for i in range(0, 60, 2))
