@@ -2,7 +2,11 @@
 
 Toxic texts, near duplicates and texts that repeat benchmark items go; secrets are masked in the
 texts that stay; the last stage adds token ids. All stages but the last return the columns of
-``documents``.
+``documents``, and further columns of their input under any name.
+
+Every row is judged on its own, so ids may be missing or shared. A null text counts as empty: it is never
+toxic or contaminated and holds no secrets; as near duplicates, all texts without words are alike. An
+empty table stays empty.
 """
 
 from __future__ import annotations
@@ -17,47 +21,62 @@ from tabfit.llm import prefix_bpe, secret_index, simhash_groups, toxic_spans, wi
 from tabfit.llm.staging import stored
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs``, stored, with a number ``row`` of each row's own: ids may be missing or shared."""
-    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+def _free(name: str, docs: DataFrame) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
+
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs``, stored, with a number of each row's own, and the name of that column."""
+    row = _free("row", docs)
+    return stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents"), row
 
-def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+
+def _without(rows: DataFrame, row: str, dropped: DataFrame) -> DataFrame:
     """Numbered ``rows`` but for those in ``dropped``; these are stored first, so few need no shuffle of texts."""
-    gone = stored(dropped.select(F.col("row").alias("dropped_row")), "dropped-documents")
-    return rows.join(gone, rows["row"] == gone["dropped_row"], "left_anti").drop("row")
+    gone = stored(dropped, "dropped-documents").toDF("dropped")
+    return rows.join(gone, rows[row] == gone["dropped"], "left_anti").drop(row)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not, learned from the table ``labels``."""
+    """Drop documents that are more likely toxic than not, learned from the table ``labels``.
+
+    Where the labels teach nothing, all documents stay.
+    """
     field = toxic_spans.fit(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    scored = toxic_spans.tag(docs, field, score_col="toxicity", spans_col="toxic_spans")
-    return scored.where("toxicity < 0.5").select(*docs.columns)
+    if not field.learned:
+        return docs
+    score = _free("toxicity", docs)
+    scored = toxic_spans.tag(docs, field, score_col=score, spans_col=_free("toxic_spans", docs))
+    return scored.where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the first with the smallest id, or without any id the first."""
-    rows = _numbered(docs)
+    rows, row = _numbered(docs)
     no_id = F.when(F.col("doc_id").isNull(), 1).alias("no_id")  # null, which sorts first, where there is an id
-    ranked = rows.select(F.struct(no_id, "doc_id", "row").alias("rank"), "text")
+    ranked = rows.select(F.struct(no_id, "doc_id", F.col(row).alias("row")).alias("rank"), "text")
     groups = simhash_groups.near_duplicates(ranked, id_col="rank", shingle=3, bits=2)
-    return _without(rows, groups.where("rank.row <> component_id.row").select("rank.row"))
+    return _without(rows, row, groups.where("rank.row <> component_id.row").select("rank.row"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats benchmark items."""
-    rows = _numbered(docs)
-    found = winnowing.contamination(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_col="row")
-    return _without(rows, found.where("contaminated"))
+    rows, row = _numbered(docs)
+    found = winnowing.contamination(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_col=row)
+    return _without(rows, row, found.where("contaminated").select(row))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Mask passwords, access keys and long hexadecimal strings; n_chars follows the new text."""
-    rows = _numbered(docs)
-    found = secret_index.secrets(rows, id_col="row").where("size(spans) > 0")
-    secret = stored(found.select(F.col("row").alias("secret_row")), "documents-with-secrets")
-    has_secret = F.col("secret_row").isNotNull()
-    joined = rows.join(secret, rows["row"] == secret["secret_row"], "left")
+    rows, row = _numbered(docs)
+    found = secret_index.secrets(rows.select(row, "text"), id_col=row).where("size(spans) > 0")
+    mark = _free("secret_row", rows)
+    secret = stored(found.select(F.col(row).alias(mark)), "documents-with-secrets")
+    has_secret = F.col(mark).isNotNull()
+    joined = rows.join(secret, rows[row] == secret[mark], "left")
     text = F.when(has_secret, secret_index.masked(F.col("text"))).otherwise(F.col("text"))
     clean = joined.withColumn("text", text)
     n_chars = F.when(has_secret, F.char_length("text").cast("bigint")).otherwise(F.col("n_chars"))
