@@ -28,7 +28,7 @@ from tabfit.llm.staging import stored
 FILTER_BITS = 1 << 26
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 #: Bytes of text worked on at a time, and the part of them that a polynomial spans.
-_TEXT, _BLOCK = 2 << 20, 1 << 20
+_TEXT, _BLOCK = 1 << 20, 1 << 18
 #: 0: part of a word, 1: between words, 2: between pieces.
 _KIND = np.zeros(256, np.uint8)
 _KIND[list(b" \t")] = 1
@@ -122,13 +122,15 @@ def _counted(docs: DataFrame, n: int, parts) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            pa.default_memory_pool().release_unused()
             languages = batch.column(1).to_numpy().view(np.uint64)
             for a, b, data, offsets in text_blocks(batch, 0, _TEXT):
                 found, count = np.unique(_phrases(_words(data, offsets), n, languages[a:b], parts.value)[1], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.uint64).view(np.int64)), pa.array(count.astype(np.int64))], names=["print", "count"])
 
     found = docs.select("text", F.xxhash64("lang").alias("language")).mapInArrow(run, "print long, count long")
-    return found.groupBy("print").agg(F.sum("count").alias("count"))
+    # Dealt out first: most are rare, so adding up before the shuffle would only fill memory beside the Python workers.
+    return found.repartition("print").groupBy("print").agg(F.sum("count").alias("count"))
 
 
 def _located(docs: DataFrame, lengths: tuple[int, ...], only=None) -> DataFrame:
