@@ -21,6 +21,8 @@ from tabfit.llm.staging import stored
 #: Vectors in a shard, and queries sent to it at a time.
 SHARD, BLOCK, LEAF = 16_384, 2048, 128
 _FOUND = "query_id bigint, vec_id bigint, score bigint"
+#: Stands for a k-th score that isn't known yet.
+_NONE = -(2**63)
 
 
 class Tree:
@@ -46,7 +48,7 @@ class Tree:
         """The highest score that each query could have in each box."""
         return np.maximum(queries, 0) @ self.high.T + np.minimum(queries, 0) @ self.low.T
 
-    def best(self, query: np.ndarray, own: int, bounds: np.ndarray, k: int, least: float) -> list[tuple[int, int]]:
+    def best(self, query: np.ndarray, own: int, bounds: np.ndarray, k: int, least: int) -> list[tuple[int, int]]:
         """Up to k (-score, id) of ids other than ``own``, best first, none scoring under ``least``."""
         found: list[tuple[int, int]] = []
         todo = [(-bounds[0], 0)]
@@ -80,7 +82,7 @@ def _search(k: int):
             if kind is object:
                 points, asked = (np.array([[int(x) for x in v] for v in frame["v"]], object) for frame in (vectors, queries))
             tree = Tree(vectors["id"].to_numpy(), points)
-            least = queries["least"].fillna(-np.inf).to_numpy()
+            least = queries["least"].tolist()
             for query, own, bounds, low in zip(asked, queries["id"].to_numpy(), tree.bounds(asked), least, strict=True):
                 found += [(own, other, -score) for score, other in tree.best(query, own, bounds, k, low)]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
@@ -93,14 +95,14 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec
 
     Components count as floor(scale * x). The score is the inner product; ties go to the smaller
     id. Rows with the query's own id are no candidates. Vectors that are null or empty or hold null
-    or non-finite components take no part, and only vectors of equal length are compared. A
+    or non-finite components take no part, nor do rows without id, and only vectors of equal length are compared. A
     repeated candidate row takes as many ranks as it has copies; a repeated query is answered once.
     """
 
     def prepared(rows: DataFrame) -> DataFrame:
         x = F.transform(vector_col, lambda c: c.cast("double"))
         usable = F.forall(x, lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)) & ~F.isnan(c))
-        own = rows.where(F.col(vector_col).isNotNull() & (F.size(vector_col) > 0)).where(usable)
+        own = rows.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & (F.size(vector_col) > 0)).where(usable)
         return own.select(F.col(id_col).cast("bigint").alias("id"), F.transform(x, lambda c: F.floor(c * scale)).alias("v"), F.size(vector_col).alias("n"))
 
     points, asked = stored(prepared(vectors), "search-vectors"), stored(prepared(queries).dropDuplicates(["id"]), "search-queries")
@@ -114,12 +116,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec
         return placed.cogroup(to.groupBy(keys)).applyInPandas(_search(k), _FOUND)
 
     at_home = asked.select("id", "v", "n", home.alias("shard"), block.alias("block"))
-    first = stored(search(at_home.withColumn("least", F.lit(None).cast("double"))), "search-home")
+    first = stored(search(at_home.withColumn("least", F.lit(_NONE).cast("bigint"))), "search-home")
     found = first
     if shards > 1:
-        known = first.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") == k, F.min("score")).cast("double").alias("least"))
+        known = first.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") == k, F.min("score")).alias("known"))
         others = F.filter(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: s != F.col("shard"))
-        away = at_home.join(known, "id", "left").select("id", "v", "n", "least", "block", F.explode(others).alias("shard"))
+        away = at_home.join(known, "id", "left").select("id", "v", "n", F.coalesce("known", F.lit(_NONE).cast("bigint")).alias("least"), "block", F.explode(others).alias("shard"))
         found = first.union(search(away))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -118,7 +118,7 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id
     """Encode every text, append ``end_id`` and write the store under ``path`` in ascending id order.
 
     A null text counts as empty, so its document is just ``end_id``. Repeated rows are all kept,
-    next to each other. Ids must be integers. Other columns are ignored.
+    next to each other. Ids must be integers; documents without id come first. Other columns are ignored.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -146,7 +146,7 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))
         for batch in ids(batches):
-            shard = np.searchsorted(bounds, batch.column(0).to_numpy(), "right").astype(np.int32)
+            shard = np.searchsorted(bounds, batch.column(0).fill_null(-(2**63)).to_numpy(), "right").astype(np.int32)
             frames = pa.array([press.compress(x) for x in batch.column(1).to_pylist()], pa.binary())
             sizes = pa.array([len(x.as_buffer()) // 4 for x in batch.column(1)], pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(shard), batch.column(0), sizes, frames], names=["shard", "id", "size", "frame"])

@@ -27,3 +27,13 @@ def test_equals_scoring_all_pairs(spark, monkeypatch, shard, block):
         want += [(query, rank, i, -s) for rank, (s, i) in enumerate(scores[:5], 1)]
     assert got == sorted(want)
     assert top_k(frame.limit(0), frame).count() == 0
+
+
+def test_ties_of_scores_beyond_floating_point(spark, monkeypatch):
+    """Forty equal vectors over several shards: the smallest ids win, though a double can't hold their score."""
+    monkeypatch.setattr(kd_search, "SHARD", 8)
+    rows = [(i, [float(2**22 + 1), float(2**22 + 3)]) for i in range(40)] + [(None, [1.0, 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = [(r["rank"], r.vec_id, r.score) for r in kd_search.top_k(vectors, vectors.where("vec_id = 39"), k=5).orderBy("rank").collect()]
+    score = (256 * (2**22 + 1)) ** 2 + (256 * (2**22 + 3)) ** 2
+    assert got == [(i + 1, i, score) for i in range(5)]

@@ -36,7 +36,8 @@ def test_round_trip(spark, tmp_path, monkeypatch, shard):
 
 def test_few_and_no_documents(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    frame = spark.createDataFrame([(1, "a"), (1, "a")], "doc_id long, text string")
-    for name, docs, n in (("few", frame, 2), ("none", frame.limit(0), 0)):
+    frame = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b c")], "doc_id long, text string")
+    for name, docs, n in (("few", frame, 3), ("none", frame.limit(0), 0)):
         write_store(docs, f"{tmp_path}/{name}", path, end_id=2)
         assert read_store(spark, f"{tmp_path}/{name}").count() == n
+    assert sorted((r.doc_id or 0, r.start, r.n_tokens) for r in read_store(spark, f"{tmp_path}/few").collect()) == [(0, 0, 3), (1, 3, 2), (1, 5, 2)]
