@@ -35,8 +35,11 @@ def _pairs(k: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(k) for j in range(i, k)]
 
 
-def moment_columns(features: list[str], label: str, where: Column | None = None) -> list[Column]:
-    """Aggregate expressions for the fit; rows where ``where`` is false are ignored."""
+def moment_columns(features: list[str], label: str, where: Column | None = None, prefix: str = "") -> list[Column]:
+    """Aggregate expressions for the fit; rows where ``where`` is false are ignored.
+
+    ``prefix`` goes before their names, so that one aggregation can hold the moments of several sets of rows.
+    """
 
     def on(c: str) -> Column:
         return F.col(c) if where is None else F.when(where, F.col(c))
@@ -45,14 +48,14 @@ def moment_columns(features: list[str], label: str, where: Column | None = None)
     y = F.col(label)
     bad = cond & (y.isNull() | y.isin(float("inf"), float("-inf")))
     aggs = [
-        F.sum(F.when(cond, 1).otherwise(0)).cast("bigint").alias("n"),
-        F.sum(F.when(bad, 1).otherwise(0)).cast("bigint").alias("bad_labels"),
-        F.avg(on(label)).alias("m_y"),
-        F.var_pop(on(label)).alias("v_y"),
+        F.sum(F.when(cond, 1).otherwise(0)).cast("bigint").alias(prefix + "n"),
+        F.sum(F.when(bad, 1).otherwise(0)).cast("bigint").alias(prefix + "bad_labels"),
+        F.avg(on(label)).alias(prefix + "m_y"),
+        F.var_pop(on(label)).alias(prefix + "v_y"),
     ]
-    aggs += [F.avg(on(f)).alias(f"m_{i}") for i, f in enumerate(features)]
-    aggs += [F.covar_pop(on(features[i]), on(features[j])).alias(f"c_{i}_{j}") for i, j in _pairs(len(features))]
-    aggs += [F.covar_pop(on(f), on(label)).alias(f"cy_{i}") for i, f in enumerate(features)]
+    aggs += [F.avg(on(f)).alias(prefix + f"m_{i}") for i, f in enumerate(features)]
+    aggs += [F.covar_pop(on(features[i]), on(features[j])).alias(prefix + f"c_{i}_{j}") for i, j in _pairs(len(features))]
+    aggs += [F.covar_pop(on(f), on(label)).alias(prefix + f"cy_{i}") for i, f in enumerate(features)]
     return aggs
 
 
@@ -233,3 +236,21 @@ def predict_with(coef_prefix: str, features: list[str]) -> Column:
     for f in features:
         expr = expr + F.col(f"{coef_prefix}coef_{f}") * F.col(f)
     return expr
+
+
+def squared_error(intercept: Column, slopes: list[Column], prefix: str = "") -> Column:
+    """Mean squared residual of a linear model over the rows whose ``moment_columns`` stand beside it.
+
+    It is the variance of the residuals plus their squared mean, so the rows needn't be read again. Rounding leaves
+    about 1e-16 of the label's variance; measure fits that may be exact on the rows themselves.
+    """
+
+    def m(name: str) -> Column:
+        return F.col(prefix + name)
+
+    off, spread = m("m_y") - intercept, m("v_y")
+    for i, b in enumerate(slopes):
+        off, spread = off - b * m(f"m_{i}"), spread - 2 * b * m(f"cy_{i}")
+    for i, j in _pairs(len(slopes)):
+        spread = spread + (1 if i == j else 2) * slopes[i] * slopes[j] * m(f"c_{i}_{j}")
+    return F.when(spread > 0, spread).when(spread.isNotNull(), 0.0) + off * off

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabfit.functions.model_columns import clip_negative, inverse_log, is_clean, log_target, year_after
 from tabfit.operators.bucketed_catalogue import BucketedCatalogue
 from tabfit.operators.catalog import VALUE_COLUMNS
-from tabfit.operators.least_squares import fit_linear_model, moment_columns, solve_moments_batch
+from tabfit.operators.least_squares import fit_linear_model, moment_columns
+from tabfit.operators.moments import Moments
 from tabfit.operators.model_store import save_model
 from tabfit.operators.run_store import RunStore
 from tabfit.plans.catalogue_model import model_rows
@@ -109,39 +108,12 @@ def weighted_random_split(spark: SparkSession, data_dir: str, weights: dict[str,
 # ----------------------------------------------------------------------------- backtest
 
 
-def _merged(a: dict, b: dict) -> dict:
-    """Count, means and population covariances of two sets of rows taken together."""
-    n = a["n"] + b["n"]
-    apart = b["mean"] - a["mean"]
-    cov = (a["n"] * a["cov"] + b["n"] * b["cov"]) / n + np.outer(apart, apart) * (a["n"] * b["n"] / n**2)
-    return {"n": n, "mean": a["mean"] + apart * (b["n"] / n), "cov": cov}
-
-
-def _moments(row: pd.Series, k: int) -> dict:
-    """Moments of (features, label) from the columns of ``moment_columns``."""
-    cov = np.empty((k + 1, k + 1))
-    for i in range(k):
-        for j in range(i, k):
-            cov[i, j] = cov[j, i] = row[f"c_{i}_{j}"]
-        cov[i, k] = cov[k, i] = row[f"cy_{i}"]
-    cov[k, k] = row["v_y"]
-    return {"n": int(row["n"]), "mean": np.array([*(row[f"m_{i}"] for i in range(k)), row["m_y"]], float), "cov": cov}
-
-
-def _fit(moments: dict, k: int) -> pd.Series:
-    row = {"n": moments["n"], "bad_labels": 0, "m_y": moments["mean"][k], "v_y": moments["cov"][k, k]}
-    row |= {f"m_{i}": moments["mean"][i] for i in range(k)} | {f"cy_{i}": moments["cov"][i, k] for i in range(k)}
-    row |= {f"c_{i}_{j}": moments["cov"][i, j] for i in range(k) for j in range(i, k)}
-    return solve_moments_batch(pd.DataFrame([row]), [], FEATURES).iloc[0]
-
-
 def monthly_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error of each month's rows under the model of all rows received before that month.
 
     One aggregation gives the moments of every month. They are merged month after month, and a month's error
     follows from its own moments, so no row is read twice. Only one row a month reaches the driver.
     """
-    k = len(FEATURES)
     clean = read_table(spark, data_dir, "landings").where(is_clean()).withColumn(LABEL, log_target(CATALOGUE.target))
     days = F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int")
     month = F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), days), "month")
@@ -150,13 +122,10 @@ def monthly_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         raise ValueError(f"column '{CATALOGUE.target}': a label ln({CATALOGUE.target} + 1) is null or infinite")
     out, before = [], None
     for _, row in months.iterrows():
-        own, rmse, r2 = _moments(row, k), None, None
-        model = None if before is None else _fit(before, k)
+        own, rmse, r2 = Moments.of(row, FEATURES), None, None
+        model = None if before is None else before.fit()
         if model is not None and model["status"] == "ok":
-            slope = np.append([-model[f"coef_{f}"] for f in FEATURES], 1.0)
-            error = slope @ own["cov"] @ slope + (slope @ own["mean"] - model["intercept"]) ** 2
-            rmse = float(np.sqrt(error))
-            r2 = float(1 - error / own["cov"][k, k]) if own["cov"][k, k] > 0 else None
-        out.append((row["month_start"], before["n"] if before else 0, own["n"], rmse, r2))
-        before = own if before is None else _merged(before, own)
+            rmse, r2 = own.error(model)
+        out.append((row["month_start"], before.n if before else 0, own.n, rmse, r2))
+        before = own if before is None else before + own
     return spark.createDataFrame(out, "month_start date, train_rows long, eval_rows long, rmse_log double, r2_log double")

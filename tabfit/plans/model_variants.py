@@ -7,12 +7,17 @@ groups, folds, penalties or resamples it covers.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions.model_columns import clip_negative, inverse_log, is_clean, log_target, split_bucket, trimmed
-from tabfit.operators.least_squares import fit_groups, moment_columns, predict_with, solve_moments_batch, coefficient_schema
+from tabfit.operators.least_squares import coefficient_schema, moment_columns, predict_with, solve_moments_batch, squared_error
+from tabfit.operators.moments import Moments
 from tabfit.plans.catalogue_model import CatalogueModel, model_rows, scaling, standardize
+from tabfit.session import checkpoint, ship_package
 from tabfit.sources.tables import read_table
 from tabfit.spec import CATALOGUE
 
@@ -44,6 +49,7 @@ def fit_per_group(rows: DataFrame, by: str, extra_aggs: list[Column] | None = No
     The aggregation runs over all of the group's rows, so groups without training rows still
     appear (status 'failed', reason 'no training rows'); ``extra_aggs`` add counts to it.
     """
+    ship_package(rows.sparkSession)
     train = ~F.col("is_test") & F.col("_clean")
     aggs = moment_columns(FEATURES, LABEL, where=train) + list(extra_aggs or [])
     moments = rows.groupBy(by).agg(*aggs)
@@ -90,8 +96,6 @@ def _per_upload_fits(spark: SparkSession, data_dir: str) -> DataFrame:
         count_if(F.col("_clean")).alias("clean_rows"),
         count_if(F.col("is_test")).alias("test_rows"),
     ]
-    from tabfit.session import checkpoint
-
     # One row per upload: written once so the fits are not recomputed by each consumer.
     return checkpoint(fit_per_group(rows, "upload_id", extra)), rows
 
@@ -119,6 +123,29 @@ def per_upload_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def per_upload_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each upload's own model and the catalogue-wide model, measured on the upload's held-out rows.
+
+    Only rows with a finite label and finite features count. Uploads without a model of their own have no row. Both
+    errors follow from the moments of the held-out rows, which the aggregation that fits the models also gathers: rows
+    aren't joined with models, so an upload that holds a third of all rows is no burden.
+    """
+    catalogue = CatalogueModel(read_table(spark, data_dir, "landings")).model
+    finite = [F.abs(F.col(c).cast("double")) < float("inf") for c in (LABEL, *FEATURES)]
+    held_out = F.coalesce(reduce(lambda a, b: a & b, finite, F.col("is_test")), F.lit(False))
+    fits = fit_per_group(_flagged_landings(spark, data_dir), "upload_id", moment_columns(FEATURES, LABEL, where=held_out, prefix="held_"))
+    own = squared_error(F.col("intercept"), [F.col(f"coef_{f}") for f in FEATURES], "held_")
+    shared = squared_error(F.lit(catalogue.intercept), [F.lit(b) for b in catalogue.coefficients], "held_")
+
+    def r2(error: Column) -> Column:
+        return F.when(F.col("held_v_y") > 0, 1 - error / F.col("held_v_y"))
+
+    return fits.where(F.col("status") == "ok").select(
+        "upload_id", F.col("held_n").alias("test_rows"), F.sqrt(own).alias("rmse_log"), r2(own).alias("r2_log"),
+        F.sqrt(shared).alias("catalogue_rmse_log"), r2(shared).alias("catalogue_r2_log"),
+    )
+
+
 def per_upload_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """One model per upload from its own training rows; predictions for its held-out rows."""
     fits, rows = _per_upload_fits(spark, data_dir)
@@ -170,47 +197,28 @@ def _coef_cols_prefixed() -> list[str]:
 FOLDS = 5
 
 
-def _fold_prediction(fits: list, key: str, features: list[str]) -> Column:
-    """CASE over the fold (or penalty) key with each small fit's parameters as literals."""
-    expr = None
-    for r in fits:
-        p = F.lit(r["intercept"])
-        for f in features:
-            p = p + F.lit(r[f"coef_{f}"]) * F.col(f)
-        cond = F.col(key) == F.lit(r[key])
-        expr = F.when(cond, p) if expr is None else expr.when(cond, p)
-    return expr
-
-
 def kfold_cross_validation(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
     """Five-fold cross-validation over all clean rows, folds = split bucket mod 5.
 
-    Every row feeds the training moments of the folds it does not belong to (an explode of
-    folds - 1 copies before a map-side partial aggregation), so all fits take one pass; the
-    five small fits then travel to the evaluation pass as literals.
+    One aggregation gives the moments of every fold. A fold's model is fitted on the sum of the others' moments and
+    measured on its own, so each row is read once and never copied; one row a fold reaches the driver.
     """
-    rows = _rows(spark, data_dir).withColumn("fold", (F.col("bucket") % folds).cast("int"))
-    others = F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda k: k != F.col("fold"))
-    train = rows.withColumn("target_fold", F.explode(others))
-    fits = fit_groups(train, FEATURES, LABEL, by=["target_fold"]).withColumnRenamed("target_fold", "fold").collect()
-    for r in fits:
-        if r["status"] != "ok":
-            raise ValueError(f"column '{CATALOGUE.target}': fit for fold {r['fold']} failed ({r['reason']})")
-    train_rows = {r["fold"]: r["n"] for r in fits}
-    resid = F.col(LABEL) - _fold_prediction(fits, "fold", FEATURES)
-    n_train = None
-    for k, n in train_rows.items():
-        cond = F.col("fold") == F.lit(k)
-        n_train = F.when(cond, F.lit(n)) if n_train is None else n_train.when(cond, F.lit(n))
-    return rows.groupBy("fold").agg(
-        F.count(F.lit(1)).alias("eval_rows"),
-        F.sqrt(F.avg(resid * resid)).alias("rmse_log"),
-        F.sum(resid * resid).alias("_sse"),
-        (F.var_pop(LABEL) * F.count(F.lit(1))).alias("_sst"),
-    ).select(
-        "fold", n_train.cast("bigint").alias("train_rows"), "eval_rows", "rmse_log",
-        F.when(F.col("_sst") > 0, 1 - F.col("_sse") / F.col("_sst")).alias("r2_log"),
-    )
+    fold = (F.col("bucket") % folds).cast("int").alias("fold")
+    found = _rows(spark, data_dir).groupBy(fold).agg(*moment_columns(FEATURES, LABEL)).toPandas()
+    if found["bad_labels"].sum():
+        raise ValueError(f"column '{CATALOGUE.target}': a training label ln({CATALOGUE.target} + 1) is null or infinite")
+    parts = {int(row["fold"]): Moments.of(row, FEATURES) for _, row in found.iterrows()}
+    out = []
+    for k, own in parts.items():
+        others = [part for other, part in parts.items() if other != k]
+        if not others:
+            raise ValueError(f"fold {k} can't be measured: all rows are in it")
+        train = reduce(add, others)
+        model = train.fit()
+        if model["status"] != "ok":
+            raise ValueError(f"column '{CATALOGUE.target}': fit for fold {k} failed ({model['reason']})")
+        out.append((k, train.n, own.n, *own.error(model)))
+    return spark.createDataFrame(out, "fold int, train_rows long, eval_rows long, rmse_log double, r2_log double")
 
 
 # ----------------------------------------------------------------------------- ridge path
@@ -296,6 +304,8 @@ def iterative_least_squares(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------------------- bootstrap
 
 REPLICATES = 200
+#: Rows are resampled in this many random blocks.
+BLOCKS = 4096
 
 
 def _poisson1(u: Column) -> Column:
@@ -311,29 +321,26 @@ def _poisson1(u: Column) -> Column:
 def bootstrap_coefficient_intervals(spark: SparkSession, data_dir: str, replicates: int = REPLICATES, seed: int = 7) -> DataFrame:
     """95% percentile intervals of the raw coefficients from a Poisson bootstrap of training rows.
 
-    Each training row gets an independent Poisson(1) weight per replicate, derived from a hash
-    of its key, so replicates need no shuffle of the rows and are repeatable; the weighted
-    moments of all replicates come from one aggregation. Features are centred by their
-    training means first so that weighted raw sums stay accurate.
+    A hash of its key puts each training row in one of BLOCKS blocks, and one aggregation adds up every block.
+    Each replicate then draws a Poisson(1) weight for every block. The blocks are random sets of rows, so the
+    estimates spread as they do when single rows are drawn, but what is copied per replicate has a fixed size.
+    Features are centred by their training means first so that the sums stay accurate.
     """
     cm = CatalogueModel(read_table(spark, data_dir, "landings"))
     base = cm.model
-    train = cm.rows.where(~F.col("is_test"))
-    centred = train.select(
-        *[(F.col(f) - F.lit(m)).alias(f"x{i}") for i, (f, m) in enumerate(zip(FEATURES, base.means))],
-        (F.col(LABEL) - F.lit(base.label_mean)).alias("y"),
-        "upload_id", "line_no",
-    )
-    reps = centred.withColumn("rep", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
-    h = F.xxhash64(F.lit(seed), "upload_id", "line_no", "rep")
-    u = (F.abs(h % F.lit(1 << 52)).cast("double")) / F.lit(float(1 << 52))
-    reps = reps.withColumn("w", _poisson1(u).cast("double")).where(F.col("w") > 0)
     k = len(FEATURES)
-    aggs = [F.sum("w").alias("sw"), F.sum(F.col("w") * F.col("y")).alias("sy"), F.sum(F.col("w") * F.col("y") * F.col("y")).alias("syy")]
-    aggs += [F.sum(F.col("w") * F.col(f"x{i}")).alias(f"sx{i}") for i in range(k)]
-    aggs += [F.sum(F.col("w") * F.col(f"x{i}") * F.col(f"x{j}")).alias(f"sxx{i}_{j}") for i in range(k) for j in range(i, k)]
-    aggs += [F.sum(F.col("w") * F.col(f"x{i}") * F.col("y")).alias(f"sxy{i}") for i in range(k)]
-    sums = reps.groupBy("rep").agg(*aggs)
+    centred = {f"x{i}": F.col(f) - F.lit(m) for i, (f, m) in enumerate(zip(FEATURES, base.means))}
+    centred["y"] = F.col(LABEL) - F.lit(base.label_mean)
+    terms = {"sw": F.lit(1.0), "sy": F.col("y"), "syy": F.col("y") * F.col("y")}
+    terms |= {f"sx{i}": F.col(f"x{i}") for i in range(k)} | {f"sxy{i}": F.col(f"x{i}") * F.col("y") for i in range(k)}
+    terms |= {f"sxx{i}_{j}": F.col(f"x{i}") * F.col(f"x{j}") for i in range(k) for j in range(i, k)}
+    block = F.pmod(F.xxhash64(F.lit(seed), *CATALOGUE.key), F.lit(BLOCKS)).alias("block")
+    train = cm.rows.where(~F.col("is_test")).withColumns(centred)
+    blocks = train.groupBy(block).agg(*[F.sum(term).alias(name) for name, term in terms.items()])
+    draws = blocks.withColumn("rep", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
+    u = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "block", "rep"), 11) / F.lit(float(1 << 53))
+    weighted = draws.withColumn("w", _poisson1(u)).where(F.col("w") > 0)
+    sums = weighted.groupBy("rep").agg(*[F.sum(F.col("w") * F.col(name)).alias(name) for name in terms])
 
     def mean(name: str) -> Column:
         return F.col(name) / F.col("sw")
