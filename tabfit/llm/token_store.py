@@ -82,7 +82,7 @@ class _Encoder:
     def _encoded(self, pieces: list[str]) -> list[bytes]:
         if not pieces:
             return []
-        ids = np.array(self.tokenizer.encode(" ".join(pieces), add_special_tokens=False).ids, "<u4")
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids, "<u4")
         ends = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
         data = ids.tobytes()
         return [data[a:b] for a, b in zip([0, *ends], ends, strict=False)]
