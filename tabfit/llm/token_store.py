@@ -13,17 +13,16 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
-from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tabfit.llm.recent import Recent
 from tabfit.llm.staging import stored
 from tabfit.session import ship_package
 
@@ -31,69 +30,87 @@ from tabfit.session import ship_package
 SAMPLE, SAMPLE_CHARS, DICTIONARY_BYTES = 1000, 20_000, 64 << 10
 #: Documents in a shard (one after the other in id order), and the most bytes and documents in a segment.
 SHARD, SEGMENT_BYTES, SEGMENT_DOCS = 4000, 4 << 20, 1000
-#: Encoded chunks, and encoded pieces of them, remembered by a worker (about 150 MB).
-CHUNKS, PIECES = 200_000, 600_000
-END = "</w>"
-_MARKS = frozenset(".,;:!?")
+#: Bytes of text encoded at a time, different chunks handed to the library at a time, and what stands between them.
+SLICE, TOGETHER, MARK = 16 << 20, 50_000, "|"
+#: Words that are one piece however they are normalised.
+COMMON = "^[A-Za-z\u00df-\u00f6\u00f8-\u00ff]+$"
 SEGMENT = "shard int, dictionary string, doc_ids array<bigint>, starts array<bigint>, sizes array<bigint>, offsets array<bigint>, frames binary"
 
 
 class _Encoder:
     """Ids of texts as little-endian 32-bit integers.
 
-    The vocabulary lower-cases a text, cuts it into pieces by a pattern and encodes each on its own.
-    No piece holds a space, so what stands between spaces is remembered as a whole, and so are its
-    pieces. New pieces are handed to the library many at a time, joined by spaces: a token that
-    ends in END is the last of its piece.
+    If the vocabulary cuts texts by a pattern whose pieces hold no white space, what stands between spaces can be
+    encoded on its own. Each different chunk of a batch is then encoded once. The library gets many at a time with
+    MARK between them, whose id says where the next one begins. Words of common letters are pieces already and skip
+    the library's search for pieces.
     """
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab()
-        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.closes[[i for token, i in vocabulary.items() if token.endswith(END)]] = True
-        steps = (json.loads(definition)["pre_tokenizer"] or {}).get("pretokenizers", [])
-        patterns = [s["pattern"]["Regex"] for s in steps if s["type"] == "Split" and s["invert"]]
-        self.pattern = regex.compile(patterns[0]) if patterns and self.closes.any() else None
-        self.words = self.pattern is not None and r"[\p{L}]+" in patterns[0] and self.pattern.findall("it. \u00e9t\u00e9,") == ["it", ".", "\u00e9t\u00e9", ","]
-        self.pieces, self.chunks = Recent(self._encoded, PIECES), Recent(self._joined, CHUNKS)
-
-    def encode(self, texts: list[str], end: bytes) -> list[bytes]:
-        cut = [text.lower().split(" ") if self.pattern and _plain(text) else None for text in texts]
-        ids = self.chunks.holding(set().union(*filter(None, cut)))
-        whole = iter(self.tokenizer.encode_batch_fast([t for t, chunks in zip(texts, cut, strict=True) if chunks is None], add_special_tokens=False))
-        return [(np.array(next(whole).ids, "<u4").tobytes() if chunks is None else b"".join(map(ids.__getitem__, chunks))) + end for chunks in cut]
-
-    def _joined(self, chunks: list[str]) -> list[bytes]:
-        cut = list(map(self._cut, chunks))
-        ids = self.pieces.holding(set().union(*cut))
-        return [ids[pieces[0]] if len(pieces) == 1 else b"".join(map(ids.__getitem__, pieces)) for pieces in cut]
-
-    def _cut(self, chunk: str) -> list[str]:
-        """Pieces of a chunk; a word is one, and a mark after it another."""
-        if self.words and chunk.isalpha():
-            return [chunk]
-        if self.words and chunk[-1:] in _MARKS and chunk[:-1].isalpha():
-            return [chunk[:-1], chunk[-1]]
-        return self.pattern.findall(chunk)
-
-    def _encoded(self, pieces: list[str]) -> list[bytes]:
-        if not pieces:
-            return []
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(pieces)], add_special_tokens=False)[0].ids, "<u4")
-        ends = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
-        data = ids.tobytes()
-        return [data[a:b] for a, b in zip([0, *ends], ends, strict=False)]
-
-
-def _plain(text: str) -> bool:
-    """Whether lower-casing and composing characters can't affect each other, or the text's cuts."""
-    if text.isascii():
-        return True
-    low = text.lower()
-    return len(low) == len(text) and "\u03a3" not in text and is_normalized("NFC", text) and is_normalized("NFC", low)
+        steps = json.loads(definition)
+        cuts = _steps(steps["pre_tokenizer"], "pretokenizers")
+        changes = [s["pattern"].get("Regex") if s["type"] == "Replace" else s["type"] for s in _steps(steps["normalizer"], "normalizers")]
+        pattern = cuts[0]["pattern"].get("Regex", "") if cuts and cuts[0]["type"] == "Split" and cuts[0]["invert"] else ""
+        mark = _ids(self.tokenizer, [MARK])[0]
+        apart = regex.findall(pattern, f"a.\n{MARK} b{MARK}") == ["a", ".", MARK, "b", MARK]
+        self.mark = mark[0] if apart and len(mark) == 1 and {"NFC", "Lowercase", r"\s+"}.issuperset(changes) else None
+        if self.mark is not None:
+            steps["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, *cuts[1:]]}
+            steps["normalizer"] = {"type": "Lowercase"} if "Lowercase" in changes else None
+        self.words = Tokenizer.from_str(json.dumps(steps))
+        self.tokenizer.encode_special_tokens = self.words.encode_special_tokens = True
+
+    def encode(self, texts: pa.Array, end: bytes) -> list[bytes]:
+        """The ids of each text, followed by ``end``."""
+        if self.mark is None:
+            return [ids.tobytes() + end for ids in _ids(self.tokenizer, texts.to_pylist())]
+        marked = pc.match_substring(texts, MARK)
+        whole = iter(_ids(self.tokenizer, texts.filter(marked).to_pylist()))
+        parted = self._by_chunk(texts.filter(pc.invert(marked)))
+        return [(next(whole).tobytes() if m else next(parted)) + end for m in marked.to_pylist()]
+
+    def _by_chunk(self, texts: pa.Array) -> Iterator[bytes]:
+        spaced = pc.replace_substring_regex(pc.replace_substring_regex(texts, r"[\t\n\r]", " "), r"(\pL)([.,;:!?]) ", r"\1 \2 ")
+        cut = pc.split_pattern(spaced, " ")
+        chunks = cut.flatten().dictionary_encode()
+        different, which = chunks.dictionary, chunks.indices.to_numpy()
+        common = pc.match_substring_regex(different, COMMON).to_numpy(zero_copy_only=False)
+        sizes, starts, ids, total = np.zeros(len(different), np.int64), np.zeros(len(different), np.int64), [np.zeros(0, "<u4")], 0
+        for tokenizer, rows in ((self.words, np.flatnonzero(common)), (self.tokenizer, np.flatnonzero(~common))):
+            for at in range(0, len(rows), TOGETHER):
+                few = rows[at : at + TOGETHER]
+                found = _ids(tokenizer, [f" {MARK} ".join([*different.take(pa.array(few)).to_pylist(), ""])])[0]
+                marks = np.flatnonzero(found == self.mark)
+                sizes[few] = np.diff(marks, prepend=-1) - 1
+                starts[few] = total + marks - sizes[few]
+                total += len(found)
+                ids.append(found)
+        lengths = sizes[which]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        data = np.concatenate(ids)[np.repeat(starts[which] - ends[:-1], lengths) + np.arange(ends[-1])]
+        bounds = ends[cut.offsets.to_numpy() - cut.offsets[0].as_py()]
+        for low, high in zip(bounds, bounds[1:], strict=False):
+            yield data[low:high].tobytes()
+
+
+def _steps(part: dict | None, name: str) -> list[dict]:
+    """The steps of a part of a tokenizer's definition, which may be missing or a single one."""
+    return (part or {name: []}).get(name, [part])
+
+
+def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
+    return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of about SLICE bytes of text, or of one longer text."""
+    group = np.cumsum(pc.binary_length(batch.column(column)).to_numpy().astype(np.int64)) // SLICE
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(batch)]
+    for low, high in zip(cuts, cuts[1:], strict=False):
+        if low < high:
+            yield batch.slice(low, high - low)
 
 
 _ENCODERS: dict[int, _Encoder] = {}
@@ -130,9 +147,8 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id
     def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition.value)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows = batch.slice(at, 500)
-                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(encoder.encode(rows.column(1).to_pylist(), end), pa.binary())], names=["id", "ids"])
+            for rows in _slices(batch, 1):
+                yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(encoder.encode(rows.column(1), end), pa.binary())], names=["id", "ids"])
 
     picked = own.select("id").orderBy(F.xxhash64("id")).limit(SAMPLE).distinct()
     sample = own.where(F.length("text") <= SAMPLE_CHARS).join(F.broadcast(picked), "id").mapInArrow(ids, "id bigint, ids binary")
@@ -166,7 +182,7 @@ def write_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id
             yield _segment(shard, name, held, start)
 
     frames = own.mapInArrow(compress, "shard int, id bigint, size bigint, frame binary")
-    ordered = frames.repartition(shards, "shard").sortWithinPartitions("shard", "id", "frame")
+    ordered = frames.repartitionById(shards, "shard").sortWithinPartitions("shard", "id", "frame")
     ordered.mapInArrow(pack, SEGMENT).write.parquet(f"{path}/segments")
 
 

@@ -16,7 +16,7 @@ def test_round_trip(spark, tmp_path, monkeypatch, shard):
     monkeypatch.setattr(token_store, "SHARD", shard)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rng = random.Random(3)
-    letters = "aAbé 1\n'st  Σςñ中🙂\t.,ðÿ \x1c ̈ "
+    letters = "aAbé| 1\n'st  Σςñ中🙂\t.,ðÿ \x1c ̈ "
     texts = [None, "", " ", "<|endoftext|> it's", "word " * 30_000, *("".join(rng.choice(letters) for _ in range(rng.randrange(60))) for _ in range(200))]
     rows = [(3 * i - 50, t, "x") for i, t in enumerate(texts)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(4)
