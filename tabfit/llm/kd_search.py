@@ -12,19 +12,24 @@ from collections.abc import Iterator
 from heapq import heappop, heappush
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabfit.llm.staging import stored
 
-#: Vectors in a shard, and queries sent to it at a time.
+#: Vectors in a shard, queries answered together, and vectors in a leaf.
 SHARD, BLOCK, LEAF = 16_384, 2048, 128
 _FOUND = "query_id bigint, vec_id bigint, score bigint"
 #: Stands for a k-th score that isn't known yet.
 _NONE = -(2**63)
 
 
+def _fitting(scores: np.ndarray) -> np.ndarray:
+    """Scores as 64-bit integers can hold them."""
+    return np.clip(scores, -(2**63), 2**63 - 1) if scores.dtype == object else scores
+
+
 class Tree:
     """Median splits of ``points`` along the widest side of their box, down to LEAF points."""
 
@@ -46,7 +51,7 @@ class Tree:
 
     def bounds(self, queries: np.ndarray) -> np.ndarray:
         """The highest score that each query could have in each box."""
-        return np.maximum(queries, 0) @ self.high.T + np.minimum(queries, 0) @ self.low.T
+        return _fitting(np.maximum(queries, 0) @ self.high.T + np.minimum(queries, 0) @ self.low.T)
 
     def best(self, query: np.ndarray, own: int, bounds: np.ndarray, k: int, least: int) -> list[tuple[int, int]]:
         """Up to k (-score, id) of ids other than ``own``, best first, none scoring under ``least``."""
@@ -59,7 +64,7 @@ class Tree:
                     heappush(todo, (-bounds[child], child))
             if not self.below[node]:
                 rows = self.rows[node]
-                scores = self.points[rows] @ query
+                scores = _fitting(self.points[rows] @ query)
                 good = np.flatnonzero((scores >= least) & (self.ids[rows] != own))
                 if len(good):
                     found = sorted([*found, *((-int(scores[i]), int(self.ids[rows[i]])) for i in good)])[:k]
@@ -74,22 +79,43 @@ def _exact(points: np.ndarray, queries: np.ndarray) -> type:
 
 
 def _search(k: int):
-    def run(_: tuple, vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(vectors) and len(queries):
-            points, asked = np.stack(vectors["v"]).astype(float), np.stack(queries["v"]).astype(float)
-            kind = _exact(points, asked)
-            if kind is object:
-                points, asked = (np.array([[int(x) for x in v] for v in frame["v"]], object) for frame in (vectors, queries))
-            tree = Tree(vectors["id"].to_numpy(), points)
-            least = queries["least"].tolist()
-            for query, own, bounds, low in zip(asked, queries["id"].to_numpy(), tree.bounds(asked), least, strict=True):
-                found += [(own, other, -score) for score, other in tree.best(query, own, bounds, k, low)]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
+    """Answers the queries of each shard; its vectors come first, so they are held while queries stream by."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, held, trees = None, [], {}
+        for batch in batches:
+            keys = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("n", "shard", "asks")])
+            cuts = np.flatnonzero((np.diff(keys) != 0).any(axis=0)) + 1
+            for rows in np.split(np.arange(len(batch)), cuts):
+                for at in range(0, len(rows), BLOCK):
+                    few = batch.slice(rows[at], len(rows[at : at + BLOCK]))
+                    n, shard, asks = keys[:, rows[at]].tolist()
+                    ids, points = few.column("id").to_numpy(), few.column("v").flatten().to_numpy().reshape(-1, n)
+                    if place != (n, shard):
+                        place, held, trees = (n, shard), [], {}
+                    if not asks:
+                        held.append((ids, points))
+                    elif held:
+                        held = [tuple(map(np.concatenate, zip(*held, strict=True)))] if len(held) > 1 else held
+                        yield _answers(held[0], trees, ids, points, few.column("least").to_pylist(), k)
 
     return run
 
 
+def _answers(vectors: tuple[np.ndarray, np.ndarray], trees: dict[type, Tree], ids: np.ndarray, asked: np.ndarray, least: list[int], k: int) -> pa.RecordBatch:
+    """Up to k rows for each query; ``trees`` keeps the shard's tree for each kind of number."""
+    kind = _exact(vectors[1].astype(float), asked.astype(float))
+    if kind not in trees:
+        trees[kind] = Tree(vectors[0], vectors[1].astype(kind))
+    tree, asked = trees[kind], asked.astype(kind)
+    found = [
+        (own, other, -score)
+        for query, own, bounds, low in zip(asked, ids.tolist(), tree.bounds(asked), least, strict=True)
+        for score, other in tree.best(query, own, bounds, k, low)
+    ]
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)] or [pa.array([], pa.int64())] * 3, names=["query_id", "vec_id", "score"])
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = 256) -> DataFrame:
     """The k best rows of ``vectors`` for each row of ``queries``: query_id, rank, vec_id, score.
 
@@ -97,6 +123,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec
     id. Rows with the query's own id are no candidates. Vectors that are null or empty or hold null
     or non-finite components take no part, nor do rows without id, and only vectors of equal length are compared. A
     repeated candidate row takes as many ranks as it has copies; a repeated query is answered once.
+    A score that 64 bits can't hold counts as the nearest one that they can.
     """
 
     def prepared(rows: DataFrame) -> DataFrame:
@@ -106,22 +133,21 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec
         return own.select(F.col(id_col).cast("bigint").alias("id"), F.transform(x, lambda c: F.floor(c * scale)).alias("v"), F.size(vector_col).alias("n"))
 
     points, asked = stored(prepared(vectors), "search-vectors"), stored(prepared(queries).dropDuplicates(["id"]), "search-queries")
-    shards, blocks = (max(1, -(-frame.count() // size)) for frame, size in ((points, SHARD), (asked, BLOCK)))
-    home = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
-    block = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int")
-    keys = ["n", "shard", "block"]
-    placed = points.select("id", "v", "n", home.alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")).groupBy(keys)
+    shards = max(1, -(-points.count() // SHARD))
+    home, unknown = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), F.lit(_NONE).cast("bigint")
+    placed = points.select("id", "v", "n", home, F.lit(False).alias("asks"), unknown.alias("least"))
 
     def search(to: DataFrame) -> DataFrame:
-        return placed.cogroup(to.groupBy(keys)).applyInPandas(_search(k), _FOUND)
+        each = placed.unionByName(to.withColumn("asks", F.lit(True)))
+        return each.repartitionById(shards, "shard").sortWithinPartitions("shard", "n", "asks").mapInArrow(_search(k), _FOUND)
 
-    at_home = asked.select("id", "v", "n", home.alias("shard"), block.alias("block"))
-    first = stored(search(at_home.withColumn("least", F.lit(_NONE).cast("bigint"))), "search-home")
+    at_home = asked.select("id", "v", "n", home)
+    first = stored(search(at_home.withColumn("least", unknown)), "search-home")
     found = first
     if shards > 1:
         known = first.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") == k, F.min("score")).alias("known"))
         others = F.filter(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: s != F.col("shard"))
-        away = at_home.join(known, "id", "left").select("id", "v", "n", F.coalesce("known", F.lit(_NONE).cast("bigint")).alias("least"), "block", F.explode(others).alias("shard"))
+        away = at_home.join(known, "id", "left").select("id", "v", "n", F.coalesce("known", unknown).alias("least"), F.explode(others).alias("shard"))
         found = first.union(search(away))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -37,3 +37,11 @@ def test_ties_of_scores_beyond_floating_point(spark, monkeypatch):
     got = [(r["rank"], r.vec_id, r.score) for r in kd_search.top_k(vectors, vectors.where("vec_id = 39"), k=5).orderBy("rank").collect()]
     score = (256 * (2**22 + 1)) ** 2 + (256 * (2**22 + 3)) ** 2
     assert got == [(i + 1, i, score) for i in range(5)]
+
+
+def test_scores_beyond_64_bits_count_as_the_largest(spark, monkeypatch):
+    monkeypatch.setattr(kd_search, "SHARD", 2)
+    rows = [(i, [1e12 + i, 1e12]) for i in range(6)] + [(6, [-1e12, -1e12]), (7, [1e-2, 0.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = [(r.vec_id, r.score) for r in top_k(vectors, vectors.where("vec_id = 5"), k=7).orderBy("rank").collect()]
+    assert got == [*((i, 2**63 - 1) for i in range(5)), (7, 2 * 256 * (10**12 + 5)), (6, -(2**63))]
