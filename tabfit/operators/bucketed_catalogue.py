@@ -17,22 +17,36 @@ COLUMNS = ["record_id", *VERSION, *(f.name for f in LANDINGS if f.name not in ("
 ROWS = ", ".join(f"{c} {LANDINGS[c].dataType.simpleString()}" for c in COLUMNS)
 
 
-class BucketedCatalogue:
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
-        """``buckets`` must stay the same for the life of the store; choose it so that one is rewritten quickly."""
-        self.store, self.buckets = RunStore(spark, path), buckets
+class BucketedTable:
+    """Rows with a record_id in hash buckets, each held by the run that wrote it last."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, buckets: int):
+        """``buckets`` must stay the same for the life of the table; choose it so that one is rewritten quickly."""
+        self.store, self.schema, self.buckets = RunStore(spark, path), schema, buckets
 
-    def _bucket(self) -> Column:
+    def bucket(self) -> Column:
         return F.pmod(F.xxhash64("record_id"), F.lit(self.buckets)).cast("int")
 
     def rows(self) -> DataFrame:
-        """The current version of every record, with its bucket."""
+        """All current rows, with their bucket."""
         held = self.store.read("holders", "bucket int").groupBy("bucket").agg(F.max("run").alias("run")).collect()
         spark = self.store.spark
         if not held:
-            return spark.createDataFrame([], f"{ROWS}, bucket int")
+            return spark.createDataFrame([], f"{self.schema}, bucket int")
         folders = [f"{self.store.path}/rows/run={r['run']}/bucket={r['bucket']}" for r in held]
-        return spark.read.schema(ROWS).parquet(*folders).withColumn("bucket", self._bucket())
+        return spark.read.schema(self.schema).parquet(*folders).withColumn("bucket", self.bucket())
+
+    def replace(self, run: int, rows: DataFrame) -> list[int]:
+        """Write ``rows``, the new content of every bucket that they name in ``bucket``; returns these buckets."""
+        folder = f"{self.store.path}/rows/run={run}"
+        rows.write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        written = self.store.spark.read.schema(f"{self.schema}, bucket int").parquet(folder).select("bucket").distinct()
+        return sorted(r["bucket"] for r in self.store.write("holders", run, written).collect())
+
+
+class BucketedCatalogue(BucketedTable):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+        super().__init__(spark, path, ROWS, buckets)
 
     def merge(self, rows: DataFrame) -> list[int]:
         """Take over the versions in ``rows`` that are newer than the stored ones; returns the buckets rewritten.
@@ -45,11 +59,9 @@ class BucketedCatalogue:
         known = current.select("record_id", F.struct(*VERSION).alias("known"))
         run = self.store.next_run("holders")
         newer = newest.join(known, "record_id", "left").where(F.col("known").isNull() | (F.struct(*VERSION) > F.col("known")))
-        changed = self.store.write("changes", run, newer.select(*COLUMNS, self._bucket().alias("bucket")))
+        changed = self.store.write("changes", run, newer.select(*COLUMNS, self.bucket().alias("bucket")))
         touched = sorted(r["bucket"] for r in changed.select("bucket").distinct().collect())
         if touched:
             kept = current.where(F.col("bucket").isin(touched)).join(changed.select("record_id"), "record_id", "left_anti")
-            after = kept.select(*changed.columns).unionByName(changed).repartition("bucket")
-            after.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.store.path}/rows/run={run}")
-            self.store.write("holders", run, self.store.spark.createDataFrame([(b,) for b in touched], "bucket int"))
+            self.replace(run, kept.select(*changed.columns).unionByName(changed).repartition("bucket"))
         return touched

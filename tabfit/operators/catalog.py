@@ -1,154 +1,59 @@
-"""The current catalogue: latest version of each meteorite record, merged batch by batch.
+"""The catalogue of meteorite records: the latest version of each, and all versions before it.
 
-The merge is an aggregation, not a sort: the latest version of a record is the maximum of
-a struct ordered by (received_at, upload_id, line_no), which Spark combines map-side, so a
-record resubmitted many times (or a bulk upload) never lands whole in one task. Each record
-also keeps the set of its (upload_id, line_no) versions, so merging the same rows again, in
-other batches or in another order, gives the same table.
+Versions of a record are ordered by (received_at, upload_id, line_no). The current ones come from one aggregation,
+which Spark combines before the shuffle, so a record sent again many times never lands whole in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabfit.session import new_work_dir
+from tabfit.operators.bucketed_catalogue import BucketedTable
+from tabfit.sources.tables import LANDINGS
 
 VALUE_COLUMNS = ["name", "rec_class", "mass", "fall", "year", "reclat", "reclong"]
-CATALOG_COLUMNS = ["record_id", "upload_id", "line_no", *VALUE_COLUMNS, "received_at", "versions"]
-
-
-def _version_struct() -> F.Column:
-    return F.struct(
-        F.col("received_at").alias("received_at"),
-        F.col("upload_id").alias("upload_id"),
-        F.col("line_no").alias("line_no"),
-        *[F.col(c).alias(c) for c in VALUE_COLUMNS],
-    )
-
-
-def as_catalog_rows(rows: DataFrame) -> DataFrame:
-    """Landings rows (with a record_id) in the catalogue's stored shape, one version each."""
-    return rows.where(F.col("record_id").isNotNull()).select(
-        "record_id",
-        _version_struct().alias("latest"),
-        F.array(F.struct(F.col("upload_id").alias("upload_id"), F.col("line_no").alias("line_no"))).alias("version_keys"),
-    )
-
-
-def reduce_catalog(stored: DataFrame) -> DataFrame:
-    """Combine stored-shape rows by record_id: newest version wins, version sets are united."""
-    return stored.groupBy("record_id").agg(
-        F.max("latest").alias("latest"),
-        F.array_distinct(F.flatten(F.collect_list("version_keys"))).alias("version_keys"),
-    )
-
-
-def merge_catalog(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The catalogue after merging landings rows ``batch`` into stored catalogue ``current``."""
-    new_rows = as_catalog_rows(batch)
-    combined = new_rows if current is None else current.select("record_id", "latest", "version_keys").unionByName(new_rows)
-    return reduce_catalog(combined)
-
-
-def catalog_view(stored: DataFrame) -> DataFrame:
-    """The catalogue's public columns from its stored shape."""
-    return stored.select(
-        "record_id",
-        *[F.col(f"latest.{c}").alias(c) for c in ["upload_id", "line_no", *VALUE_COLUMNS, "received_at"]],
-        F.size("version_keys").cast("bigint").alias("versions"),
-    )
+_KEY = ["record_id", "upload_id", "line_no"]
+_VERSIONS = ", ".join(f"{c} {LANDINGS[c].dataType.simpleString()}" for c in [*_KEY, *VALUE_COLUMNS])
+HISTORY = f"{_VERSIONS}, version int, valid_from timestamp, valid_to timestamp, is_current boolean"
 
 
 def current_catalog(landings: DataFrame) -> DataFrame:
-    """The catalogue built from all landings rows in one merge."""
-    return catalog_view(merge_catalog(None, landings))
+    """The latest version of each record among ``landings``, and how many versions it has."""
+    latest = F.max(F.struct("received_at", "upload_id", "line_no", *VALUE_COLUMNS)).alias("latest")
+    records = landings.where("record_id IS NOT NULL").groupBy("record_id").agg(latest, F.count_distinct("upload_id", "line_no").alias("versions"))
+    return records.select("record_id", *(f"latest.{c}" for c in ["upload_id", "line_no", *VALUE_COLUMNS, "received_at"]), "versions")
 
 
-class CatalogStore:
-    """A catalogue table kept as numbered snapshots under one folder.
+class CatalogStore(BucketedTable):
+    """Every version of each record with the time in which it was current, in hash buckets.
 
-    Each merge writes the next snapshot from the last one plus the batch, so a reader always
-    sees a complete table, and a failed merge leaves the previous snapshot in place.
+    A merge rewrites only the buckets that get new versions. Merging the same rows again, in other batches or in
+    another order, gives the same table and writes nothing new.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _snapshots(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(conf)
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("snapshot=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
-
-    def current(self) -> DataFrame | None:
-        snaps = self._snapshots()
-        if not snaps:
-            return None
-        return self.spark.read.parquet(f"{self.path}/snapshot={snaps[-1]}")
-
-    def merge(self, batch: DataFrame) -> DataFrame:
-        """Merge landings rows into the catalogue; returns the new snapshot's rows."""
-        snaps = self._snapshots()
-        nxt = (snaps[-1] + 1) if snaps else 1
-        merge_catalog(self.current(), batch).write.mode("overwrite").parquet(f"{self.path}/snapshot={nxt}")
-        return self.current()
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+        super().__init__(spark, path, HISTORY, buckets)
+
+    def merge(self, batch: DataFrame) -> list[int]:
+        """Add the versions among landings rows ``batch``, closing those they follow; returns the buckets rewritten."""
+        arrived = batch.where("record_id IS NOT NULL").select(*_KEY, *VALUE_COLUMNS, "received_at", self.bucket().alias("bucket"))
+        run = self.store.next_run("holders")
+        if run:
+            held = self.rows().withColumnRenamed("valid_from", "received_at")
+            arrived = self.store.write("arrivals", run, arrived.join(held.select(*_KEY), _KEY, "left_anti"))
+            touched = [r["bucket"] for r in arrived.select("bucket").distinct().collect()]
+            if not touched:
+                return []
+            arrived = arrived.unionByName(held.where(F.col("bucket").isin(touched)).select(*arrived.columns))
+        versions = arrived.repartition("bucket").dropDuplicates(["bucket", *_KEY])
+        order = Window.partitionBy("bucket", "record_id").orderBy("received_at", "upload_id", "line_no")
+        following = F.lead("received_at").over(order)
+        number = F.row_number().over(order).alias("version")
+        spans = [F.col("received_at").alias("valid_from"), following.alias("valid_to"), following.isNull().alias("is_current")]
+        return self.replace(run, versions.select(*_KEY, *VALUE_COLUMNS, number, *spans, "bucket"))
 
     def view(self) -> DataFrame:
-        cur = self.current()
-        if cur is None:
-            raise ValueError(f"no catalogue at {self.path}")
-        return catalog_view(cur)
-
-
-def catalog_upsert_into(spark: SparkSession, landings: DataFrame, path: str | None = None) -> DataFrame:
-    store = CatalogStore(spark, path or new_work_dir(spark, "catalog"))
-    store.merge(landings)
-    return store.view()
-
-
-# ----------------------------------------------------------------------------- version history
-
-
-def version_history(rows: DataFrame) -> DataFrame:
-    """Every distinct (upload_id, line_no) version of each record, with its validity interval."""
-    from pyspark.sql import Window
-
-    versions = rows.where(F.col("record_id").isNotNull()).select(
-        "record_id", "upload_id", "line_no", "mass", "year", "reclat", "reclong", "received_at"
-    ).dropDuplicates(["upload_id", "line_no"])
-    w = Window.partitionBy("record_id").orderBy("received_at", "upload_id", "line_no")
-    nxt = F.lead("received_at").over(w)
-    return versions.select(
-        "record_id",
-        F.row_number().over(w).cast("int").alias("version"),
-        "upload_id", "line_no", "mass", "year", "reclat", "reclong",
-        F.col("received_at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
-    )
-
-
-def extend_history(history: DataFrame | None, new_rows: DataFrame) -> DataFrame:
-    """The history after new landings rows arrive; only records they touch are recomputed.
-
-    The previous current version of a touched record is closed by the new one's time.
-    """
-    if history is None:
-        return version_history(new_rows)
-    touched = new_rows.where(F.col("record_id").isNotNull()).select("record_id").distinct()
-    kept = history.join(touched, "record_id", "left_anti")
-    old_versions = history.join(touched, "record_id", "left_semi").select(
-        "record_id", "upload_id", "line_no", "mass", "year", "reclat", "reclong", F.col("valid_from").alias("received_at")
-    )
-    redone = version_history(old_versions.unionByName(new_rows.select(*old_versions.columns)))
-    return kept.unionByName(redone)
+        """The current catalogue: the latest version of each record, and how many it has."""
+        received, versions = F.col("valid_from").alias("received_at"), F.col("version").cast("bigint").alias("versions")
+        return self.rows().where("is_current").select(*_KEY, *VALUE_COLUMNS, received, versions)

@@ -12,11 +12,7 @@ from pyspark.sql import functions as F
 
 from tabfit.functions.geo import EARTH_RADIUS_KM, chord_for_arc_km, haversine_km, unit_vector, valid_place
 from tabfit.functions.model_columns import is_clean, trimmed
-from tabfit.operators.catalog import (
-    CatalogStore,
-    current_catalog,
-    version_history,
-)
+from tabfit.operators.catalog import CatalogStore, current_catalog
 from tabfit.operators.order_stats import lower_median
 from tabfit.session import new_work_dir
 from tabfit.sources.tables import read_table
@@ -44,9 +40,9 @@ def catalog_upsert(spark: SparkSession, data_dir: str, path: str | None = None)
 
 def record_version_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Every version of each record with the interval in which it was current."""
-    path = path or new_work_dir(spark, "history")
-    version_history(_landings(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    store = CatalogStore(spark, path or new_work_dir(spark, "history"))
+    store.merge(_landings(spark, data_dir))
+    return store.rows().select("record_id", "version", "upload_id", "line_no", "mass", "year", "reclat", "reclong", "valid_from", "valid_to", "is_current")
 
 
 def mass_summary_by_class(spark: SparkSession, data_dir: str) -> DataFrame:

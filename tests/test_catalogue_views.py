@@ -8,7 +8,7 @@ from helpers import assert_frames_match, duck, sql
 from pyspark.sql import functions as F
 
 from tabfit.functions.geo import haversine_km
-from tabfit.operators.catalog import CatalogStore, catalog_view, merge_catalog
+from tabfit.operators.catalog import CatalogStore, current_catalog
 from tabfit.operators.order_stats import lower_median
 from tabfit.plans import catalogue_views as cv
 from tabfit.plans import upload_reports as ur
@@ -29,12 +29,29 @@ def test_catalogue_matches_sql(spark, odd, con):
 
 def test_merge_in_batches_any_order_or_twice(spark, odd, tmp_path):
     rows = spark.read.parquet(f"{odd}/landings.parquet")
-    whole = catalog_view(merge_catalog(None, rows)).toPandas()
+    whole = current_catalog(rows).toPandas()
     parts = rows.randomSplit([0.3, 0.3, 0.4], seed=5)
     store = CatalogStore(spark, str(tmp_path / "catalog"))
     for p in [parts[2], parts[0], parts[1], parts[0]]:
         store.merge(p)
+    assert store.merge(rows) == []
     assert_frames_match(store.view().toPandas(), whole, ["record_id"])
+    at_once = cv.record_version_history(spark, odd)
+    history = store.rows().select(*at_once.columns)
+    assert history.count() == at_once.count() and history.exceptAll(at_once).count() == 0
+
+
+def test_a_new_version_closes_the_one_before(spark, odd, tmp_path):
+    rows = spark.read.parquet(f"{odd}/landings.parquet").where("record_id IS NOT NULL")
+    store = CatalogStore(spark, str(tmp_path), buckets=16)
+    assert len(store.merge(rows)) == 16
+    before = store.view().orderBy("record_id").first()
+    update = rows.where(F.col("record_id") == before.record_id).limit(1)
+    later = F.lit("2027-05-01").cast("timestamp")
+    assert len(store.merge(update.withColumn("received_at", later).withColumn("line_no", F.lit(-1)))) == 1
+    *_, old, new = store.rows().where(F.col("record_id") == before.record_id).orderBy("version").collect()
+    assert (old.upload_id, old.line_no, old.is_current, old.valid_to) == (before.upload_id, before.line_no, False, new.valid_from)
+    assert (new.line_no, new.is_current, new.valid_to, new.version) == (-1, True, None, before.versions + 1)
 
 
 def test_views_match_sql(spark, odd, con):
