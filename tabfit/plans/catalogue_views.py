@@ -14,6 +14,7 @@ from tabfit.functions.geo import EARTH_RADIUS_KM, chord_for_arc_km, haversine_km
 from tabfit.functions.model_columns import is_clean, trimmed
 from tabfit.operators.catalog import CatalogStore, current_catalog
 from tabfit.operators.order_stats import lower_median
+from tabfit.operators.settled_clusters import nearest_center, settled_centers
 from tabfit.session import new_work_dir
 from tabfit.sources.tables import read_table
 
@@ -180,59 +181,15 @@ def location_clusters(spark: SparkSession, data_dir: str, k: int = CLUSTERS, see
     k = min(k, distinct_points)
     vec = VectorAssembler(inputCols=["x", "y", "z"], outputCol="v").transform(pts)
     km = KMeans(k=k, seed=seed, featuresCol="v", maxIter=50, tol=0.0).fit(vec)
-    centers = [tuple(float(a) for a in c) for c in km.clusterCenters()]
-
-    def assign(cs: list[tuple[float, float, float]]) -> Column:
-        best = F.lit(0)
-        best_d = None
-        for i, (cx, cy, cz) in enumerate(cs):
-            d = F.pow(F.col("x") - cx, 2) + F.pow(F.col("y") - cy, 2) + F.pow(F.col("z") - cz, 2)
-            if best_d is None:
-                best_d = d
-            else:
-                best = F.when(d < best_d, F.lit(i)).otherwise(best)
-                best_d = F.least(d, best_d)
-        return best
-
-    while True:
-        stats = (
-            pts.withColumn("cluster", assign(centers))
-            .groupBy("cluster")
-            .agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.avg("z").alias("z"))
-            .collect()
-        )
-        new = list(centers)
-        for r in stats:
-            new[r["cluster"]] = (r["x"], r["y"], r["z"])
-        if len(stats) < len(centers):
-            # An empty cluster takes over the point farthest from its centre.
-            far = (
-                pts.withColumn("cluster", assign(centers))
-                .agg(F.max_by(F.struct("x", "y", "z"), _dist_to_assigned(centers)).alias("p"))
-                .first()["p"]
-            )
-            missing = sorted(set(range(len(centers))) - {r["cluster"] for r in stats})[0]
-            new[missing] = (far["x"], far["y"], far["z"])
-        settled = pts.where(assign(new) != assign(centers)).isEmpty()
-        centers = new
-        if settled:
-            break
+    centers = settled_centers(pts, [tuple(float(a) for a in c) for c in km.clusterCenters()])
     table = spark.createDataFrame(
         [(i, *c) for i, c in enumerate(centers)], "cluster int, center_x double, center_y double, center_z double"
     )
-    return pts.withColumn("cluster", assign(centers).cast("int")).join(F.broadcast(table), "cluster").select(
+    return pts.withColumn("cluster", nearest_center(centers)["cluster"]).join(F.broadcast(table), "cluster").select(
         "record_id", "cluster", "center_x", "center_y", "center_z"
     )
 
 
-def _dist_to_assigned(centers: list[tuple[float, float, float]]) -> Column:
-    expr = None
-    for i, (cx, cy, cz) in enumerate(centers):
-        d = F.pow(F.col("x") - cx, 2) + F.pow(F.col("y") - cy, 2) + F.pow(F.col("z") - cz, 2)
-        expr = F.when(F.col("cluster") == i, d) if expr is None else expr.when(F.col("cluster") == i, d)
-    return expr
-
-
 # ----------------------------------------------------------------------------- sketches
 
 

@@ -8,6 +8,7 @@ from helpers import assert_frames_match, duck, sql
 from pyspark.sql import functions as F
 
 from tabfit.functions.geo import haversine_km
+from tabfit.operators import settled_clusters
 from tabfit.operators.catalog import CatalogStore, current_catalog
 from tabfit.operators.order_stats import lower_median
 from tabfit.plans import catalogue_views as cv
@@ -121,6 +122,20 @@ def test_location_clusters_are_stable(spark, odd):
     assert np.allclose(means, centers, atol=1e-12)
 
 
+def test_clusters_settle_after_many_rounds(spark, monkeypatch):
+    """Rounds read packed blocks, so the points' own plan runs once however many rounds it takes."""
+    read = spark.sparkContext.accumulator(0)
+    count = F.udf(lambda i: read.add(1) or i, "long").asNondeterministic()
+    pts = spark.range(20000).select(count("id").alias("id")).selectExpr("cos(id * id % 20011 / 3200D) x", "sin(id * id % 20011 / 3200D) y", "pow(id % 101 / 101D, 3) z")
+    rounds, add_up = [], settled_clusters._add_up
+    monkeypatch.setattr(settled_clusters, "_add_up", lambda *centers: rounds.append(1) or add_up(*centers))
+    centers = np.array(settled_clusters.settled_centers(pts, [(1.0, 0.01 * i, 0.1 * i) for i in range(5)]))
+    assert len(rounds) > 15 and read.value == 20000
+    xyz = pts.toPandas().to_numpy()
+    nearest = ((xyz[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    assert np.allclose([xyz[nearest == i].mean(axis=0) for i in range(5)], centers, atol=1e-12)
+
+
 def test_sketches_within_bounds(spark, odd, con):
     top = cv.approx_top_classes(spark, odd).toPandas().set_index("rec_class")
     exact = con.execute(f"SELECT trim(rec_class) AS c, count(*) AS n FROM ({sql('clean_landings')}) WHERE rec_class IS NOT NULL GROUP BY 1").df()
