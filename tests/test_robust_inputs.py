@@ -4,10 +4,12 @@ import glob
 import os
 from datetime import datetime
 
+import numpy as np
 import pytest
 
 from tabfit.functions.fernet import with_fernet_plaintext, with_fernet_token
 from tabfit.operators.least_squares import fit_groups
+from tabfit.operators.unseen_items import best_unseen
 from tabfit.plans import advertised_uses, streaming_jobs, upload_jobs
 from tabfit.sources.tables import LANDINGS
 from tabfit.sources.upload_files import ingest_uploads, tokenize_file
@@ -72,6 +74,20 @@ def test_nothing_owned_is_recommended(spark, shop):
     assert {r["rank"] for r in found} == {1, 2, 3, 4, 5}
 
 
+def test_best_items_equal_brute_force(spark):
+    """One person has nearly everything; some items score alike. No row is stored for an item that isn't among the best."""
+    rng = np.random.default_rng(5)
+    people, items = (rng.integers(-3, 4, (n, 4)).astype(np.float32) for n in (60, 700))
+    had = [sorted({int(i) for i in rng.integers(0, 700, 9 if p else 9000)}) for p in range(60)]
+    had[0] = had[0][3:]
+    rows = spark.createDataFrame([(p, people[p].tolist(), had[p]) for p in range(60)], "person long, factors array<float>, had array<long>")
+    others = spark.createDataFrame([(i, items[i].tolist()) for i in range(700)], "item long, factors array<float>")
+    found = sorted((r.person, r["rank"], r.item, r.score) for r in best_unseen(rows, others, 4, 5).collect())
+    scores = people @ items.T
+    best = [sorted((-scores[p, i], i) for i in set(range(700)) - set(had[p]))[:5] for p in range(60)]
+    assert found == [(p, n, i, -s) for p in range(60) for n, (s, i) in enumerate(best[p], 1)]
+
+
 def test_key_rotation(spark, tmp_path):
     """The keys are made up. A token that can't be read under its old key stays in the archive."""
     keys = spark.createDataFrame([(1, "A" * 43 + "="), (2, "B" * 42 + "A=")], "key_id long, fernet_key string")
