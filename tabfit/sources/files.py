@@ -34,11 +34,13 @@ def relative_path(spark: SparkSession, folder: str) -> Column:
 def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """path and modified_at of the files under ``folder`` that hold nothing."""
     fs, root = _qualified(spark, folder)
-    files, found = fs.listFiles(root, True), []
-    while files.hasNext():
-        status = files.next()
-        if status.getLen() == 0:
-            found.append((status.getPath().toString(), status.getModificationTime()))
+    folders, found = [root], []
+    while folders:
+        for status in fs.listStatus(folders.pop()):  # listFiles would also ask for each file's owner and rights, slow on a mount
+            if status.isDirectory():
+                folders.append(status.getPath())
+            elif status.getLen() == 0:
+                found.append((status.getPath().toString(), status.getModificationTime()))
     return spark.createDataFrame(found, "path string, millis bigint").select("path", F.timestamp_millis("millis").alias("modified_at"))
 
 
