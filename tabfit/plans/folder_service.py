@@ -7,6 +7,9 @@ report. Of several uploads under one name the latest that succeeded counts, what
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +27,7 @@ OUTCOMES = "upload_id bigint, path string, status string, reason string"
 
 def _process(store: RunStore, files: DataFrame, uploads: DataFrame, run: int) -> None:
     """Fit each of ``files`` (path below the folder, content) and store the reports of those that succeed."""
-    known = files.join(uploads, "path").persist()
+    known = files.join(uploads.hint("merge"), "path").persist()
     scored, outcome, _ = scored_files(known.select("upload_id", "content", "path"))
     named = known.select("upload_id", "path", "file_name", "received_at", unsafe_name_reason("file_name").alias("unsafe"))
     done = named.join(outcome.select("upload_id", "status", "reason"), "upload_id")
@@ -37,7 +40,19 @@ def _process(store: RunStore, files: DataFrame, uploads: DataFrame, run: int) ->
     known.unpersist()
 
 
-def process_arriving(spark: SparkSession, folder: str, uploads: DataFrame, path: str, checkpoint: str, files_at_a_time: int = 1000) -> None:
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Look up a batch's files in a few tasks; by default Spark starts one for every file."""
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    spark.conf.set(name, min(int(before), 4 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def process_arriving(spark: SparkSession, folder: str, uploads: DataFrame, path: str, checkpoint: str, files_at_a_time: int = 10_000) -> None:
     """Process the files that came into ``folder`` since the last call, as a stream.
 
     ``uploads`` has path (below the folder), upload_id, file_name and received_at of each upload.
@@ -45,7 +60,8 @@ def process_arriving(spark: SparkSession, folder: str, uploads: DataFrame, path:
     store = RunStore(spark, path)
     stream = spark.readStream.format("binaryFile").schema(FILE).option("recursiveFileLookup", True).option("maxFilesPerTrigger", files_at_a_time).load(folder)
     named = stream.select(relative_path(spark, folder).alias("path"), "content")
-    run_available(named.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, run: _process(store, batch, uploads, run)))
+    with _few_listing_tasks(spark):
+        run_available(named.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, run: _process(store, batch, uploads, run)))
     _note_empty(store, folder, uploads)
 
 

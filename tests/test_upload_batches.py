@@ -9,3 +9,13 @@ def test_records_come_in_bounded_batches():
     files = pa.record_batch([pa.array([1, 2, 3]), pa.array([rows, rows, b"a\n" + b"x" * 3_000_000 + b"\n" + b"y" * 3_000_000 + b"\nz"])], ["upload_id", "content"])
     sizes = [b.num_rows for b in upload_files._tokenize_batches(iter([files]))]
     assert sizes == [10_000, 10_000, 3, 1]
+
+
+def test_records_do_not_pass_through_the_driver(spark, capsys):
+    """Files small enough to broadcast are still joined with their headers on the executors."""
+    files = spark.createDataFrame([(1, "a.csv", bytearray(b"year,reclat,reclong,mass\n1950,1,2,3\n"))], "upload_id long, path string, content binary")
+    rows, _ = upload_files.ingest_uploads(files)
+    rows.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "Inner" in line]
+    assert joins and not [line for line in joins if "Broadcast" in line]
+    assert [(r.line_no, r.year, r.mass) for r in rows.collect()] == [(2, 1950.0, 3.0)]
