@@ -7,15 +7,13 @@ report. Of several uploads under one name the latest that succeeded counts, what
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabfit.functions.names import check_result_name, unsafe_name_reason
 from tabfit.operators.run_store import RunStore
 from tabfit.plans.upload_jobs import REPORT_COLUMNS, scored_files
+from tabfit.session import few_listing_tasks
 from tabfit.sources.files import empty_files, relative_path
 from tabfit.streaming.jobs import run_available
 
@@ -40,18 +38,6 @@ def _process(store: RunStore, files: DataFrame, uploads: DataFrame, run: int) ->
     known.unpersist()
 
 
-@contextmanager
-def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
-    """Look up a batch's files in a few tasks; by default Spark starts one for every file."""
-    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    before = spark.conf.get(name)
-    spark.conf.set(name, min(int(before), 4 * spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def process_arriving(spark: SparkSession, folder: str, uploads: DataFrame, path: str, checkpoint: str, files_at_a_time: int = 10_000) -> None:
     """Process the files that came into ``folder`` since the last call, as a stream.
 
@@ -60,7 +46,7 @@ def process_arriving(spark: SparkSession, folder: str, uploads: DataFrame, path:
     store = RunStore(spark, path)
     stream = spark.readStream.format("binaryFile").schema(FILE).option("recursiveFileLookup", True).option("maxFilesPerTrigger", files_at_a_time).load(folder)
     named = stream.select(relative_path(spark, folder).alias("path"), "content")
-    with _few_listing_tasks(spark):
+    with few_listing_tasks(spark):
         run_available(named.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, run: _process(store, batch, uploads, run)))
     _note_empty(store, folder, uploads)
 
