@@ -66,7 +66,7 @@ class Words:
     parts: np.ndarray
 
 
-def text_blocks(batch: pa.RecordBatch, column: int, most: int = 4 * BLOCK) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_blocks(batch: pa.RecordBatch, column: int, most: int = BLOCK) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a batch into row ranges of about ``most`` text bytes: (from row, to row, bytes, offsets).
 
     A null text counts as empty. A single longer text forms a range of its own.

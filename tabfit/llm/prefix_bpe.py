@@ -29,8 +29,8 @@ PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 #: A single space between two visible characters always begins a piece.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 _UNEVEN = re.compile(r"\s | \s|\A | \Z")
-#: Encoded segments remembered by a worker (about 130 MB).
-REMEMBERED = 600_000
+#: Encoded segments remembered by a worker (about 40 MB).
+REMEMBERED = 200_000
 #: Pieces that begin with the same bytes share the prefix table of so many of them.
 HEAD = 6
 

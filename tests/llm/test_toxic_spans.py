@@ -1,10 +1,13 @@
 """Forward-backward sums against enumerating every tagging, and accuracy on held-out texts."""
 
+import tracemalloc
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 
-from tabfit.llm.toxic_spans import fit, marginals, tag
+from tabfit.llm.byte_words import text_blocks, words_of
+from tabfit.llm.toxic_spans import PARTS, fit, marginals, tag
 
 
 def test_marginals_equal_enumeration():
@@ -23,6 +26,17 @@ def test_marginals_equal_enumeration():
     assert np.allclose(got[0], want) and np.allclose(got[1:], (entries, stays))
 
 
+def test_words_of_a_large_batch_take_little_memory():
+    batch = pa.RecordBatch.from_pydict({"text": ["plain words of a text " * 50] * 6000})
+    tracemalloc.start()
+    try:
+        found = sum(len(words_of(data, offsets, PARTS).hashes) for _, _, data, offsets in text_blocks(batch, 0))
+        assert found == 6000 * 250
+        assert tracemalloc.get_traced_memory()[1] < 64e6
+    finally:
+        tracemalloc.stop()
+
+
 def made_up(n):
     """Made-up texts; the toxic ones hold forms of an invented insult, some never seen in learning."""
     rng = np.random.default_rng(7)
