@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabfit.session import ship_package
+from tabfit.session import ship_package, small_python_batches
 
 #: Stands in folders whose files are written as plain files; readers skip it.
 MARK = "_one_file_per_upload"
@@ -32,8 +33,10 @@ def write_tokens(tokens: DataFrame, path: str) -> None:
         return
     ship_package(tokens.sparkSession)
     name = F.coalesce(F.col("upload_id").cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
-    lines = tokens.sortWithinPartitions("upload_id").select(name, F.coalesce("token", F.lit("")))
-    lines.foreachPartition(partial(_write_files, folder))
+    lines = tokens.sortWithinPartitions("upload_id").select(name.alias("upload"), F.coalesce("token", F.lit("")).alias("token"))
+    # As an Arrow step it runs in the Python workers that tokenized the files; foreachPartition would start as many again.
+    with small_python_batches(tokens.sparkSession):
+        lines.mapInArrow(partial(_write_files, folder), "upload string").write.format("noop").mode("overwrite").save()
 
 
 def _plain_folder(spark: SparkSession, path: str) -> str | None:
@@ -49,7 +52,9 @@ def _plain_folder(spark: SparkSession, path: str) -> str | None:
     return folder if os.path.exists(f"{folder}/{MARK}") else None
 
 
-def _write_files(folder: str, lines: Iterable[tuple[str, str]]) -> None:
+def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write the sorted lines of one task; it has nothing to hand on."""
+    lines = ((upload.as_py(), token.as_py()) for batch in batches for upload, token in zip(*batch.columns))
     for upload, rows in groupby(lines, itemgetter(0)):
         place = f"{folder}/upload_id={upload}"
         os.makedirs(place, exist_ok=True)
@@ -57,3 +62,4 @@ def _write_files(folder: str, lines: Iterable[tuple[str, str]]) -> None:
         with open(unfinished, "w", encoding="ascii") as out:
             out.writelines(f"{token}\n" for _, token in rows)
         os.replace(unfinished, f"{place}/tokens.txt")
+    yield from ()

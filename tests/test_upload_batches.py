@@ -36,3 +36,18 @@ def test_archived_tokens_are_dealt_out_by_upload(spark, tmp_path, capsys):
     joins = [line for line in capsys.readouterr().out.splitlines() if "Join [upload_id" in line]
     assert joins and not [line for line in joins if "Broadcast" in line]
     assert sorted((r.upload_id, r.path, len(r.token)) for r in archive.collect()) == [(0, "0.csv", 100), (1, "1.csv", 100), (2, "2.csv", 100)]
+
+
+def test_python_gets_few_files_at_a_time(spark, monkeypatch):
+    """However many files a task reads, its Python worker never holds more than some MB of them."""
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip((0, batch.nbytes, [], None), upload_files.RECORDS_IN_ARROW)], schema=upload_files.RECORDS_IN_ARROW)
+
+    monkeypatch.setattr(upload_files, "_tokenize_batches", sizes)
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    files = spark.range(0, 24, 1, 1).selectExpr("id AS upload_id", "CAST(repeat('x', 1000000) AS binary) AS content")
+    got = [r.record_no for r in upload_files.file_records(files).collect()]
+    assert sum(got) > 24_000_000 and max(got) < 6_000_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
